@@ -1,0 +1,34 @@
+"""Label-aligned joins: sector mapping, variable merges."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from emberstack.runtime import broadcast_lookup
+
+
+def map_sectors(df: DataFrame, pairs: DataFrame, source: str = "sector_59", how: str = "inner") -> DataFrame:
+    """Add the harmonized ``sector`` of each row by its source sector.
+
+    ``inner`` (the release) drops unmapped rows and broadcasts the checked
+    pair table; a source sector with two targets gives two rows. ``full``
+    keeps unmatched rows of both sides for audits.
+    """
+    if how == "inner":
+        return df.join(broadcast_lookup(pairs), source, "inner")
+    return df.join(pairs, source, how)
+
+
+def merge_variables(frames: dict[str, DataFrame], keys: Sequence[str], static: dict[str, DataFrame] | None = None,
+                    static_keys: Sequence[str] | None = None) -> DataFrame:
+    """Align variables on shared keys (full outer join); static rasters join to every time."""
+    names = list(frames)
+    out = frames[names[0]].withColumnRenamed("value", names[0])
+    for name in names[1:]:
+        out = out.join(frames[name].withColumnRenamed("value", name), list(keys), "full")
+    for name, raster in (static or {}).items():
+        out = out.join(raster.withColumnRenamed("value", name), list(static_keys or keys), "left")
+    return out
