@@ -73,12 +73,20 @@ def missing(col: Column) -> Column:
     return col.isNull() | F.isnan(col)
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def string_map_sql(mapping: dict[str, str]) -> str:
+    """SQL for a literal ``map<string,string>``."""
+    if not mapping:
+        return "CAST(map() AS MAP<STRING, STRING>)"
+    return "map(" + ", ".join(f"{_sql_text(k)}, {_sql_text(v)}" for k, v in mapping.items()) + ")"
+
+
 def string_map(mapping: dict[str, str]) -> Column:
     """A literal ``map<string,string>`` column."""
-    items = []
-    for k, v in mapping.items():
-        items += [F.lit(k), F.lit(v)]
-    return F.create_map(*items) if items else F.create_map().cast("map<string,string>")
+    return F.expr(string_map_sql(mapping))
 
 
 def relabel(col: Column, mapping: dict[str, str]) -> Column:
@@ -95,6 +103,10 @@ def lookup(col: Column, mapping: dict[str, str]) -> Column:
     return F.try_element_at(string_map(mapping), col)
 
 
+def string_array_sql(values) -> str:
+    return "array(" + ", ".join(_sql_text(str(v)) for v in values) + ")"
+
+
 def invert_groups(groups: dict[str, tuple[str, ...] | list[str]]) -> dict[str, str]:
     """``{new: [old, ...]}`` -> ``{old: new}``; an old label in two groups is an error."""
     out: dict[str, str] = {}

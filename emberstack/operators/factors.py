@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberstack import presets
-from emberstack.functions.labels import clean_species_name
-from emberstack.runtime import broadcast_lookup, fail_if
+from emberstack.functions.labels import clean_species_name, string_array_sql
+from emberstack.runtime import broadcast_lookup, fail_if_sql
 
 
 def check_voc_basis(voc_basis: str) -> str:
@@ -25,12 +25,10 @@ def voc_species_clean(species: DataFrame) -> DataFrame:
     weight (mass of carbon), NULL when either is missing or the molecular
     weight is 0. Returns ``species, em, weight_voc, weight_c``.
     """
-    return species.where(F.col("nmvoc") == "y").select(
-        "species",
-        clean_species_name(F.col("species")).alias("em"),
-        F.lit(1.0).alias("weight_voc"),
-        F.try_divide(F.col("carbon_weight"), F.col("molecular_weight")).cast("double").alias("weight_c"),
-    )
+    return species.where("nmvoc = 'y'").select(
+        "species", clean_species_name(F.col("species")).alias("em"),
+        F.expr("1.0D AS weight_voc"),
+        F.expr("CAST(try_divide(carbon_weight, molecular_weight) AS DOUBLE) AS weight_c"))
 
 
 def composite_factor(factors: DataFrame, weights: DataFrame) -> DataFrame:
@@ -41,9 +39,8 @@ def composite_factor(factors: DataFrame, weights: DataFrame) -> DataFrame:
     """
     joined = factors.join(weights.select("em", "weight_voc", "weight_c"), "em", "left")
     return joined.groupBy("sector").agg(
-        F.coalesce(F.sum(F.col("weight_voc") * F.col("factor")), F.lit(0.0)).alias("factor_voc"),
-        F.coalesce(F.sum(F.col("weight_c") * F.col("factor")), F.lit(0.0)).alias("factor_c"),
-    )
+        F.expr("coalesce(sum(weight_voc * factor), 0.0D) AS factor_voc"),
+        F.expr("coalesce(sum(weight_c * factor), 0.0D) AS factor_c"))
 
 
 def replace_species(factors: DataFrame, composite: DataFrame, name: str = "NMVOC",
@@ -60,20 +57,20 @@ def per_dry_matter(factors: DataFrame, gases: Sequence[str] = presets.GASES,
     One row per gas and fire type; NULL where the base factor is 0. A gas
     (or the base) missing from ``factors`` fails the job.
     """
-    base_rows = factors.where(F.col("em") == base).select("sector", F.col("factor").alias("_base"))
+    base_rows = factors.where(F.col("em") == base).selectExpr("sector", "factor AS _base")
     sectors = factors.select("sector").distinct()
-    grid = sectors.select(F.explode(F.array(*[F.lit(g) for g in gases])).alias("em"), "sector")
+    grid = sectors.selectExpr(f"explode({string_array_sql(gases)}) AS em", "sector")
     joined = (grid.join(factors, ["em", "sector"], "left")
               .join(base_rows, "sector", "left"))
-    factor = fail_if(F.col("factor").isNull(), f"an output gas has no emission factor (gases {list(gases)})",
-                     F.col("factor"))
-    base_col = fail_if(F.col("_base").isNull(), f"the factor table has no {base} row", F.col("_base"))
-    return joined.select("em", "sector", F.try_divide(factor, base_col).cast("double").alias("factor"))
+    factor = fail_if_sql("factor IS NULL", f"an output gas has no emission factor (gases {list(gases)})", "factor")
+    base_col = fail_if_sql("_base IS NULL", f"the factor table has no {base} row", "_base")
+    return joined.selectExpr("em", "sector", f"CAST(try_divide({factor}, {base_col}) AS DOUBLE) AS factor")
 
 
 def apply_factors(activity: DataFrame, factors: DataFrame, value: str = "value",
                   scale: float = 1.0) -> DataFrame:
     """Activity (per fire type) x factor, one output row per gas."""
     f = broadcast_lookup(factors.select("em", "sector", F.col("factor").alias("_factor")))
-    out = activity.join(f, activity["fire_type"] == f["sector"]).drop("sector")
-    return out.withColumn(value, F.col(value) * F.col("_factor") * F.lit(scale)).drop("_factor")
+    out = activity.join(f.withColumnRenamed("sector", "fire_type"), "fire_type")
+    others = [f"`{c}`" for c in activity.columns if c != value] + ["em"]
+    return out.selectExpr(*others, f"{value} * _factor * {float(scale)!r} AS {value}")

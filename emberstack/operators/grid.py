@@ -4,6 +4,7 @@ Cells are rows ``(..., row_idx, col_idx, value)`` on the source grid or
 ``(..., lat_idx, lon_idx, value)`` on the target grid. Interpolation,
 cell area and the country mask are all linear, so they are expressed as
 sparse weight tables joined to the cells and followed by one grouped sum.
+Expressions are written as SQL text so that each plan step is one call.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberstack.functions.geodesy import sphere_cell_area, wgs84_cell_area
-from emberstack.runtime import broadcast_lookup, fail_if
+from emberstack.functions.geodesy import sphere_cell_area_sql, wgs84_cell_area_sql
+from emberstack.runtime import fail_if_sql
 
 # Coordinates are bucketed at this width to find bracketing intervals by an
 # equi-join; an interval spans (width / bucket) + 1 buckets at most.
@@ -28,24 +29,19 @@ def axis_intervals(src: DataFrame) -> DataFrame:
     change of direction or a repeated coordinate fails the job. ``last``
     marks the top interval, which is closed at its upper end.
     """
-    a = src.select(F.col("idx").alias("i0"), F.col("coord").alias("c0"))
-    b = src.select(F.col("idx").alias("i1"), F.col("coord").alias("c1"))
-    steps = a.join(b, F.col("i1") == F.col("i0") + 1)
-    steps = steps.withColumn("dir", F.signum(F.col("c1") - F.col("c0")))
-    nxt = steps.select(F.col("i0").alias("n_i0"), F.col("dir").alias("n_dir"))
-    checked = steps.join(nxt, F.col("n_i0") == F.col("i1"), "left").withColumn(
-        "dir", fail_if((F.col("dir") == 0) | (F.col("n_dir").isNotNull() & (F.col("n_dir") != F.col("dir"))),
-                       "axis coordinates are not strictly monotonic", F.col("dir")))
-    asc = F.col("dir") > 0
-    iv = checked.select(
-        F.when(asc, F.col("i0")).otherwise(F.col("i1")).alias("lo_idx"),
-        F.when(asc, F.col("c0")).otherwise(F.col("c1")).alias("lo"),
-        F.when(asc, F.col("i1")).otherwise(F.col("i0")).alias("hi_idx"),
-        F.when(asc, F.col("c1")).otherwise(F.col("c0")).alias("hi"),
-    )
-    starts = iv.select(F.col("lo_idx").alias("_start"))
-    return (iv.join(starts, F.col("hi_idx") == F.col("_start"), "left")
-            .withColumn("last", F.col("_start").isNull()).drop("_start"))
+    a = src.selectExpr("idx AS i0", "coord AS c0")
+    b = src.selectExpr("idx AS i1", "coord AS c1")
+    steps = a.join(b, F.expr("i1 = i0 + 1")).selectExpr("i0", "c0", "i1", "c1", "signum(c1 - c0) AS dir")
+    nxt = steps.selectExpr("i0 AS n_i0", "dir AS n_dir")
+    bad = "dir = 0 OR (n_dir IS NOT NULL AND n_dir != dir)"
+    checked = steps.join(nxt, F.expr("n_i0 = i1"), "left").selectExpr(
+        "i0", "c0", "i1", "c1", fail_if_sql(bad, "axis coordinates are not strictly monotonic", "dir") + " AS dir")
+    iv = checked.selectExpr(
+        "IF(dir > 0, i0, i1) AS lo_idx", "IF(dir > 0, c0, c1) AS lo",
+        "IF(dir > 0, i1, i0) AS hi_idx", "IF(dir > 0, c1, c0) AS hi")
+    starts = iv.selectExpr("lo_idx AS _start")
+    return (iv.join(starts, F.expr("hi_idx = _start"), "left")
+            .selectExpr("lo_idx", "lo", "hi_idx", "hi", "_start IS NULL AS last"))
 
 
 def axis_weights(src: DataFrame, dst: DataFrame, bucket: float = DEFAULT_BUCKET) -> DataFrame:
@@ -57,53 +53,49 @@ def axis_weights(src: DataFrame, dst: DataFrame, bucket: float = DEFAULT_BUCKET)
     wrap-around). Intervals and targets meet by an equi-join on coordinate
     buckets, so no pair of rows is compared that cannot match.
     """
-    iv = axis_intervals(src)
-    iv = iv.withColumn("bucket", F.explode(F.sequence(
-        F.floor(F.col("lo") / bucket).cast("long"), F.floor(F.col("hi") / bucket).cast("long"))))
-    t = dst.select(F.col("idx").alias("dst_idx"), F.col("coord").alias("x"),
-                   F.floor(F.col("coord") / bucket).cast("long").alias("bucket"))
-    inside = (F.col("x") >= F.col("lo")) & ((F.col("x") < F.col("hi")) | (F.col("last") & (F.col("x") == F.col("hi"))))
-    hit = t.join(iv, "bucket").where(inside)
-    span = F.col("hi") - F.col("lo")
-    pairs = hit.select("dst_idx", F.inline(F.array(
-        F.struct(F.col("lo_idx").alias("src_idx"), ((F.col("hi") - F.col("x")) / span).alias("w")),
-        F.struct(F.col("hi_idx").alias("src_idx"), ((F.col("x") - F.col("lo")) / span).alias("w")),
-    )))
-    return pairs.where(F.col("w") != 0)
+    b = repr(float(bucket))
+    iv = axis_intervals(src).selectExpr(
+        "*", f"explode(sequence(CAST(floor(lo / {b}) AS BIGINT), CAST(floor(hi / {b}) AS BIGINT))) AS bucket")
+    t = dst.selectExpr("idx AS dst_idx", "coord AS x", f"CAST(floor(coord / {b}) AS BIGINT) AS bucket")
+    hit = t.join(iv, "bucket").where("x >= lo AND (x < hi OR (last AND x = hi))")
+    pairs = hit.selectExpr(
+        "dst_idx",
+        "inline(array(named_struct('src_idx', lo_idx, 'w', (hi - x) / (hi - lo)),"
+        " named_struct('src_idx', hi_idx, 'w', (x - lo) / (hi - lo))))")
+    return pairs.where("w != 0")
 
 
 def regrid_bilinear(cells: DataFrame, lat_w: DataFrame, lon_w: DataFrame, keys: Sequence[str],
                     value: str = "value") -> DataFrame:
     """Bilinear interpolation of source cells to target cell centres.
 
-    ``lat_w`` and ``lon_w`` come from ``axis_weights``. Each source cell is
+    ``lat_w`` and ``lon_w`` come from ``axis_weights``; both hold at most two
+    rows per target coordinate, so they are broadcast. Each source cell is
     spread to the targets it neighbours; the target value is the weighted
     sum (a cell without a row counts 0). Weights are never renormalized.
     Returns ``keys..., lat_idx, lon_idx, value``.
     """
-    lat = broadcast_lookup(lat_w.select(F.col("src_idx").alias("row_idx"), F.col("dst_idx").alias("lat_idx"),
-                                        F.col("w").alias("_wy")))
-    lon = broadcast_lookup(lon_w.select(F.col("src_idx").alias("col_idx"), F.col("dst_idx").alias("lon_idx"),
-                                        F.col("w").alias("_wx")))
+    lat = F.broadcast(lat_w.selectExpr("src_idx AS row_idx", "dst_idx AS lat_idx", "w AS _wy"))
+    lon = F.broadcast(lon_w.selectExpr("src_idx AS col_idx", "dst_idx AS lon_idx", "w AS _wx"))
     spread = cells.join(lat, "row_idx").join(lon, "col_idx")
-    return spread.groupBy(*keys, "lat_idx", "lon_idx").agg(
-        F.sum(F.col(value) * F.col("_wy") * F.col("_wx")).alias(value))
+    return spread.groupBy(*keys, "lat_idx", "lon_idx").agg(F.expr(f"sum({value} * _wy * _wx)").alias(value))
 
 
 def cell_areas(lat_axis: DataFrame, dlat: float = 0.5, dlon: float = 0.5) -> DataFrame:
     """Area of one target cell per latitude, WGS84 and sphere: ``lat_idx, lat, area_wgs84, area_sphere``."""
-    lat = F.col("coord")
-    return lat_axis.select(F.col("idx").alias("lat_idx"), lat.alias("lat"),
-                           wgs84_cell_area(lat, dlat, dlon).alias("area_wgs84"),
-                           sphere_cell_area(lat, dlat, dlon).alias("area_sphere"))
+    return lat_axis.selectExpr(
+        "idx AS lat_idx", "coord AS lat",
+        f"{wgs84_cell_area_sql('coord', dlat, dlon)} AS area_wgs84",
+        f"{sphere_cell_area_sql('coord', dlat, dlon)} AS area_sphere")
 
 
 def area_weight(cells: DataFrame, areas: DataFrame, value: str = "value", area: str = "area_wgs84",
                 out: str | None = None) -> DataFrame:
-    """Flux per m2 -> mass per cell, joining the area of each target latitude."""
-    a = broadcast_lookup(areas.select("lat_idx", F.col(area).alias("_area")))
-    return (cells.join(a, "lat_idx").withColumn(out or value, F.col(value) * F.col("_area"))
-            .drop("_area"))
+    """Flux per m2 -> mass per cell, joining the area of each target latitude (one row per latitude)."""
+    a = F.broadcast(areas.selectExpr("lat_idx", f"{area} AS _area"))
+    target = out or value
+    others = [f"`{c}`" for c in cells.columns if c not in (value, target)]
+    return cells.join(a, "lat_idx").selectExpr(*others, f"{value} * _area AS {target}")
 
 
 def annual_total(cells: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
@@ -116,11 +108,13 @@ def zonal_sum(cells: DataFrame, weights: DataFrame, keys: Sequence[str], value:
     """Weighted total per country: sum of value x weight over the cells it covers.
 
     A cell may feed several countries or none. ``weights`` holds
-    ``country, <on...>, weight``; it is broadcast when its checked size allows.
+    ``country, <on...>, weight``; the planner broadcasts it when its size
+    estimate allows (and adaptive execution re-checks at run time),
+    otherwise both sides are shuffled on the cell keys.
     """
-    w = broadcast_lookup(weights.select("country", *on, F.col("weight").alias("_w")))
+    w = weights.selectExpr("country", *on, "weight AS _w")
     joined = cells.join(w, list(on))
-    return joined.groupBy("country", *keys).agg(F.sum(F.col(value) * F.col("_w")).alias(value))
+    return joined.groupBy("country", *keys).agg(F.expr(f"sum({value} * _w)").alias(value))
 
 
 def source_country_weights(mask: DataFrame, lat_w: DataFrame, lon_w: DataFrame, areas: DataFrame,
@@ -131,12 +125,9 @@ def source_country_weights(mask: DataFrame, lat_w: DataFrame, lon_w: DataFrame,
     so that country totals become one join of source cells with W and one
     grouped sum. Returns ``country, row_idx, col_idx, weight`` (non-zero).
     """
-    lat = broadcast_lookup(lat_w.select(F.col("dst_idx").alias("lat_idx"), F.col("src_idx").alias("row_idx"),
-                                        F.col("w").alias("_wy")))
-    lon = broadcast_lookup(lon_w.select(F.col("dst_idx").alias("lon_idx"), F.col("src_idx").alias("col_idx"),
-                                        F.col("w").alias("_wx")))
-    a = broadcast_lookup(areas.select("lat_idx", F.col(area).alias("_area")))
+    lat = F.broadcast(lat_w.selectExpr("dst_idx AS lat_idx", "src_idx AS row_idx", "w AS _wy"))
+    lon = F.broadcast(lon_w.selectExpr("dst_idx AS lon_idx", "src_idx AS col_idx", "w AS _wx"))
+    a = F.broadcast(areas.selectExpr("lat_idx", f"{area} AS _area"))
     spread = mask.join(a, "lat_idx").join(lat, "lat_idx").join(lon, "lon_idx")
-    w = spread.groupBy("country", "row_idx", "col_idx").agg(
-        F.sum(F.col("weight") * F.col("_area") * F.col("_wy") * F.col("_wx")).alias("weight"))
-    return w.where(F.col("weight") != 0)
+    w = spread.groupBy("country", "row_idx", "col_idx").agg(F.expr("sum(weight * _area * _wy * _wx)").alias("weight"))
+    return w.where("weight != 0")

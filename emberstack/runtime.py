@@ -57,6 +57,16 @@ def fail_if(condition: Column, message: str, value: Column) -> Column:
     return F.when(condition, F.raise_error(F.lit(message))).otherwise(value)
 
 
+def sql_str(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def fail_if_sql(condition: str, message: str, value: str) -> str:
+    """SQL form of ``fail_if``: ``value``, or a task failure where ``condition`` holds."""
+    return f"CASE WHEN {condition} THEN raise_error({sql_str(message)}) ELSE {value} END"
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """Hadoop FileSystem and Path objects for ``path`` (local or cluster storage)."""
     jvm = spark.sparkContext._jvm

@@ -15,14 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberstack import presets
-from emberstack.functions.labels import (
-    is_beta_file,
-    month_start,
-    none_if_nan,
-    release_of_file_name,
-    year_from_file_name,
-)
-from emberstack.runtime import fail_if
+from emberstack.functions.labels import is_beta_file, release_of_file_name, string_map
+from emberstack.runtime import fail_if_sql
 
 
 # ---------------------------------------------------------------------------
@@ -104,40 +98,41 @@ def fire_catalog(fire: DataFrame, var: str = presets.DRY_MATTER) -> FireCatalog:
     return FireCatalog(files)
 
 
-def file_columns(df: DataFrame) -> DataFrame:
-    """Add ``year`` from the file name."""
-    return df.withColumn("year", year_from_file_name(F.col("file_name")))
-
-
 # ---------------------------------------------------------------------------
 # Datasets
 
+YEAR_SQL = "CAST(split_part(regexp_replace(file_name, '\\\\.[^.]*$', ''), '_', 2) AS INT)"
+
+
+def _rx(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\") + "'"
+
+
+def file_columns(df: DataFrame) -> DataFrame:
+    """Add ``year`` from the file name."""
+    return df.selectExpr("*", f"{YEAR_SQL} AS year")
+
 
 def total_rows(fire: DataFrame, var: str | None = presets.DRY_MATTER) -> DataFrame:
     """Rows of ``emissions/MM/<var>``: ``year, month, var, row_idx, values``."""
-    month = F.regexp_extract("dataset", presets.TOTAL_PATTERN, 1)
-    name = F.regexp_extract("dataset", presets.TOTAL_PATTERN, 2)
-    rows = fire
+    pat = _rx(presets.TOTAL_PATTERN)
+    rows = fire.where(f"dataset RLIKE {pat}")
     if var is not None:
-        rows = rows.where(F.col("dataset").rlike(rf"^emissions/\d{{2}}/{re.escape(var)}$"))
-    else:
-        rows = rows.where(F.col("dataset").rlike(presets.TOTAL_PATTERN))
-    return file_columns(rows).select(
-        "year", month.cast("int").alias("month"), name.alias("var"), "row_idx", "values")
+        rows = rows.where(f"regexp_extract(dataset, {pat}, 2) = '{var}'")
+    return rows.selectExpr(
+        f"{YEAR_SQL} AS year", f"CAST(regexp_extract(dataset, {pat}, 1) AS INT) AS month",
+        f"regexp_extract(dataset, {pat}, 2) AS var", "row_idx", "values")
 
 
 def share_rows(fire: DataFrame, var: str | None = presets.DRY_MATTER) -> DataFrame:
     """Rows of ``emissions/MM/partitioning/<var>_<T>``: ``year, month, var, fire_type, row_idx, values``."""
-    month = F.regexp_extract("dataset", presets.SHARE_PATTERN, 1)
-    name = F.regexp_extract("dataset", presets.SHARE_PATTERN, 2)
-    fire_type = F.regexp_extract("dataset", presets.SHARE_PATTERN, 3)
-    rows = fire
+    pat = _rx(presets.SHARE_PATTERN)
+    rows = fire.where(f"dataset RLIKE {pat}")
     if var is not None:
-        rows = rows.where(F.col("dataset").rlike(rf"^emissions/\d{{2}}/partitioning/{re.escape(var)}_[^_]+$"))
-    else:
-        rows = rows.where(F.col("dataset").rlike(presets.SHARE_PATTERN))
-    return file_columns(rows).select(
-        "year", month.cast("int").alias("month"), name.alias("var"), fire_type.alias("fire_type"),
+        rows = rows.where(f"regexp_extract(dataset, {pat}, 2) = '{var}'")
+    return rows.selectExpr(
+        f"{YEAR_SQL} AS year", f"CAST(regexp_extract(dataset, {pat}, 1) AS INT) AS month",
+        f"regexp_extract(dataset, {pat}, 2) AS var", f"regexp_extract(dataset, {pat}, 3) AS fire_type",
         "row_idx", "values")
 
 
@@ -147,12 +142,11 @@ def explode_values(df: DataFrame, value_name: str = "value", keep_zero: bool = F
 
     Zero elements are dropped unless ``keep_zero``; NaN elements are kept.
     """
-    others = [c for c in df.columns if c != "values"]
-    cells = df.select(*others, F.posexplode("values").alias(index_name, value_name))
-    cells = cells.withColumn(value_name, F.col(value_name).cast("double"))
+    others = [f"`{c}`" for c in df.columns if c != "values"]
+    cells = df.selectExpr(*others, "posexplode(values) AS (_pos, _val)")
     if not keep_zero:
-        cells = cells.where(F.col(value_name) != 0)
-    return cells.withColumn(index_name, F.col(index_name).cast("int"))
+        cells = cells.where("_val != 0")
+    return cells.selectExpr(*others, f"CAST(_pos AS INT) AS {index_name}", f"CAST(_val AS DOUBLE) AS {value_name}")
 
 
 def raster_cells(fire: DataFrame) -> DataFrame:
@@ -160,15 +154,14 @@ def raster_cells(fire: DataFrame) -> DataFrame:
 
     ``kind`` is ``total`` (fire type NULL) or ``share``; NaN becomes NULL.
     """
-    totals = total_rows(fire, var=None).select(
-        "year", "month", "var", F.lit("total").alias("kind"),
-        F.lit(None).cast("string").alias("fire_type"), "row_idx", "values")
-    shares = share_rows(fire, var=None).select(
-        "year", "month", "var", F.lit("share").alias("kind"), "fire_type", "row_idx", "values")
+    totals = total_rows(fire, var=None).selectExpr(
+        "year", "month", "var", "'total' AS kind", "CAST(NULL AS STRING) AS fire_type", "row_idx", "values")
+    shares = share_rows(fire, var=None).selectExpr(
+        "year", "month", "var", "'share' AS kind", "fire_type", "row_idx", "values")
     cells = explode_values(totals.unionByName(shares))
-    return cells.select(
-        "year", "month", month_start(F.col("year"), F.col("month")).alias("time"), "var", "kind",
-        "fire_type", "row_idx", "col_idx", none_if_nan(F.col("value")).alias("value"))
+    return cells.selectExpr(
+        "year", "month", "make_date(year, month, 1) AS time", "var", "kind", "fire_type", "row_idx", "col_idx",
+        "nanvl(value, CAST(NULL AS DOUBLE)) AS value")
 
 
 def dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER) -> DataFrame:
@@ -181,13 +174,12 @@ def dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER) -> DataFram
     Returns ``year, month, fire_type, row_idx, col_idx, dm`` where dm != 0.
     """
     keys = ["year", "month", "row_idx"]
-    totals = total_rows(fire, var).select(*keys, F.col("values").alias("total"))
-    shares = share_rows(fire, var).select(*keys, "fire_type", F.col("values").alias("share"))
+    totals = total_rows(fire, var).selectExpr(*keys, "values AS total")
+    shares = share_rows(fire, var).selectExpr(*keys, "fire_type", "values AS share")
     paired = totals.join(shares, keys, "left")
-    product = F.zip_with("total", "share", lambda t, s: t.cast("double") * s.cast("double"))
-    checked = fail_if(F.col("share").isNull(),
-                      f"a month has {var} totals but no fire-type shares", product)
-    rows = paired.select(*keys, "fire_type", checked.alias("values"))
+    product = "zip_with(total, share, (t, s) -> CAST(t AS DOUBLE) * CAST(s AS DOUBLE))"
+    checked = fail_if_sql("share IS NULL", f"a month has {var} totals but no fire-type shares", product)
+    rows = paired.selectExpr(*keys, "fire_type", f"{checked} AS values")
     return explode_values(rows, "dm").select("year", "month", "fire_type", "row_idx", "col_idx", "dm")
 
 
@@ -195,8 +187,8 @@ def dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER) -> DataFram
 # Axes, areas and masks
 
 
-def _agreed(values: Column, what: str) -> Column:
-    return fail_if(F.min(values) != F.max(values), f"{what} differ between files or rows", F.min(values))
+def _agreed(value: str, what: str) -> str:
+    return fail_if_sql(f"min({value}) != max({value})", f"{what} differ between files or rows", f"min({value})")
 
 
 def source_axes(fire: DataFrame) -> DataFrame:
@@ -205,65 +197,59 @@ def source_axes(fire: DataFrame) -> DataFrame:
     Latitude is element 0 of each ``lat`` row; longitude is each element of
     the ``lon`` rows. All files and rows must agree. ``axis, idx, coord``.
     """
-    lat = (fire.where(F.col("dataset") == presets.DATASET_LAT)
-           .select(F.col("row_idx").alias("idx"), F.col("values")[0].cast("double").alias("coord"))
-           .groupBy("idx").agg(_agreed(F.col("coord"), "latitudes").alias("coord"))
-           .select(F.lit("lat").alias("axis"), "idx", "coord"))
-    lon = (fire.where(F.col("dataset") == presets.DATASET_LON)
-           .select(F.posexplode("values").alias("idx", "coord"))
-           .groupBy("idx").agg(_agreed(F.col("coord").cast("double"), "longitudes").alias("coord"))
-           .select(F.lit("lon").alias("axis"), F.col("idx").cast("int").alias("idx"), "coord"))
+    lat = (fire.where(f"dataset = '{presets.DATASET_LAT}'")
+           .selectExpr("row_idx AS idx", "CAST(values[0] AS DOUBLE) AS coord")
+           .groupBy("idx").agg(F.expr(_agreed("coord", "latitudes")).alias("coord"))
+           .selectExpr("'lat' AS axis", "idx", "coord"))
+    lon = (fire.where(f"dataset = '{presets.DATASET_LON}'")
+           .selectExpr("posexplode(values) AS (idx, coord)")
+           .groupBy("idx").agg(F.expr(_agreed("CAST(coord AS DOUBLE)", "longitudes")).alias("coord"))
+           .selectExpr("'lon' AS axis", "CAST(idx AS INT) AS idx", "coord"))
     return lat.unionByName(lon)
 
 
 def target_axes(template: DataFrame) -> DataFrame:
     """Target grid axes from the template: ``lat`` rows and the ``lon`` row."""
-    lat = (template.where(F.col("dataset") == presets.DATASET_LAT)
-           .select(F.lit("lat").alias("axis"), F.col("row_idx").alias("idx"),
-                   F.col("values")[0].cast("double").alias("coord")))
-    lon = (template.where(F.col("dataset") == presets.DATASET_LON)
-           .select(F.posexplode("values").alias("idx", "coord"))
-           .select(F.lit("lon").alias("axis"), F.col("idx").cast("int").alias("idx"),
-                   F.col("coord").cast("double").alias("coord")))
+    lat = (template.where(f"dataset = '{presets.DATASET_LAT}'")
+           .selectExpr("'lat' AS axis", "row_idx AS idx", "CAST(values[0] AS DOUBLE) AS coord"))
+    lon = (template.where(f"dataset = '{presets.DATASET_LON}'")
+           .selectExpr("posexplode(values) AS (idx, coord)")
+           .selectExpr("'lon' AS axis", "CAST(idx AS INT) AS idx", "CAST(coord AS DOUBLE) AS coord"))
     return lat.unionByName(lon)
 
 
 def axis(axes: DataFrame, name: str) -> DataFrame:
-    return axes.where(F.col("axis") == name).select("idx", "coord")
+    return axes.where(f"axis = '{name}'").select("idx", "coord")
 
 
 def cell_area_rows(fire: DataFrame) -> DataFrame:
     """Stored source cell areas of every file: ``year, row_idx, col_idx, area_m2``."""
-    rows = file_columns(fire.where(F.col("dataset") == presets.DATASET_CELL_AREA))
-    cells = explode_values(rows.select("year", "row_idx", "values"), "area_m2", keep_zero=True)
-    return cells.select("year", "row_idx", "col_idx", "area_m2")
+    rows = fire.where(f"dataset = '{presets.DATASET_CELL_AREA}'").selectExpr(
+        f"{YEAR_SQL} AS year", "row_idx", "values")
+    return explode_values(rows, "area_m2", keep_zero=True)
 
 
 def source_cell_area(fire: DataFrame, first_file_name: str) -> DataFrame:
     """Stored source cell areas of one file: ``row_idx, col_idx, area_m2``."""
-    rows = fire.where((F.col("dataset") == presets.DATASET_CELL_AREA)
-                      & (F.col("file_name") == first_file_name))
-    cells = explode_values(rows.select("row_idx", "values"), "area_m2", keep_zero=True)
-    return cells.select("row_idx", "col_idx", "area_m2")
+    rows = (fire.where(f"dataset = '{presets.DATASET_CELL_AREA}'")
+            .where(F.col("file_name") == first_file_name).select("row_idx", "values"))
+    return explode_values(rows, "area_m2", keep_zero=True)
 
 
 def mask_weights(mask: DataFrame) -> DataFrame:
     """Sparse country weights on the target grid: ``country, lat_idx, lon_idx, weight``."""
-    cells = mask.select(F.col("dataset").alias("country"), F.col("row_idx").alias("lat_idx"),
-                        F.posexplode("values").alias("lon_idx", "weight"))
-    return (cells.where(F.col("weight") != 0)
-            .select("country", "lat_idx", F.col("lon_idx").cast("int").alias("lon_idx"),
-                    F.col("weight").cast("double").alias("weight")))
+    cells = mask.selectExpr("dataset AS country", "row_idx AS lat_idx", "posexplode(values) AS (lon_idx, weight)")
+    return cells.where("weight != 0").selectExpr(
+        "country", "lat_idx", "CAST(lon_idx AS INT) AS lon_idx", "CAST(weight AS DOUBLE) AS weight")
 
 
 def mask_countries(mask: DataFrame) -> DataFrame:
     """Every country that has a mask layer, with or without weight."""
-    return mask.select(F.col("dataset").alias("country")).distinct()
+    return mask.selectExpr("dataset AS country").distinct()
 
 
 def release_column(catalog: FireCatalog, year: Column) -> Column:
     """Data release label per year, from the file names."""
-    from emberstack.functions.labels import string_map
     by_year = {str(y): r for y, r in catalog.release_by_year().items()}
     return F.try_element_at(string_map(by_year), year.cast("string"))
 
