@@ -128,7 +128,7 @@ def area_weighted(annual: DataFrame, gw: GridWeights) -> DataFrame:
     return out.select("year", "fire_type", "lat_idx", "lon_idx", "dm_kg").where(F.col("dm_kg") != 0)
 
 
-def _domain(mask: DataFrame, catalog: raster.FireCatalog, monthly: bool = False) -> DataFrame:
+def country_domain(mask: DataFrame, catalog: raster.FireCatalog, monthly: bool = False) -> DataFrame:
     """Every mask country x fire type x file year (x month present), by exploding literals."""
     countries = raster.mask_countries(mask).selectExpr(
         "country", f"explode({string_array_sql(presets.FIRE_TYPES)}) AS fire_type")
@@ -146,12 +146,7 @@ def country_totals(cells: DataFrame, weights: DataFrame, keys: list[str]) -> Dat
 
 def country_dm(inputs: FireInputs) -> DataFrame:
     """Annual dry matter in kg per mask country, fire type and file year; 0 where none."""
-    catalog = checked_catalog(inputs.fire)
-    annual = annual_dry_matter(raster.dry_matter_cells(inputs.fire))
-    w = source_weights(inputs.fire, inputs.template, inputs.mask)
-    totals = country_totals(annual, w, ["fire_type", "year"]).withColumnRenamed("dm", "dm_kg")
-    keys = ["country", "fire_type", "year"]
-    return complete(totals, _domain(inputs.mask, catalog), keys, "dm_kg").select(*keys, "dm_kg")
+    return country_dm_with(inputs, source_weights(inputs.fire, inputs.template, inputs.mask))
 
 
 def country_dm_stepwise(inputs: FireInputs) -> DataFrame:
@@ -162,7 +157,7 @@ def country_dm_stepwise(inputs: FireInputs) -> DataFrame:
     kg = area_weighted(annual, gw)
     totals = grid.zonal_sum(kg, raster.mask_weights(inputs.mask), ["fire_type", "year"], "dm_kg")
     keys = ["country", "fire_type", "year"]
-    return complete(totals, _domain(inputs.mask, catalog), keys, "dm_kg").select(*keys, "dm_kg")
+    return complete(totals, country_domain(inputs.mask, catalog), keys, "dm_kg").select(*keys, "dm_kg")
 
 
 def country_monthly_dm(inputs: FireInputs) -> DataFrame:
@@ -172,7 +167,7 @@ def country_monthly_dm(inputs: FireInputs) -> DataFrame:
     w = source_weights(inputs.fire, inputs.template, inputs.mask)
     totals = country_totals(monthly, w, ["fire_type", "year", "month"]).withColumnRenamed("dm", "dm_kg")
     keys = ["country", "fire_type", "year", "month"]
-    return complete(totals, _domain(inputs.mask, catalog, monthly=True), keys, "dm_kg").select(*keys, "dm_kg")
+    return complete(totals, country_domain(inputs.mask, catalog, monthly=True), keys, "dm_kg").select(*keys, "dm_kg")
 
 
 # ---------------------------------------------------------------------------
@@ -202,8 +197,24 @@ def emission_factors(lines: DataFrame, species: DataFrame, voc_basis: str = pres
 
 def emissions_kt(inputs: FireInputs, voc_basis: str = presets.VOC_BASIS_VOC) -> DataFrame:
     """Staging table in kt: ``sector, country, em, unit, year, value`` (sector = fire type code)."""
-    dm = country_dm(inputs)
+    weights = source_weights(inputs.fire, inputs.template, inputs.mask)
     factors = emission_factors(inputs.lines, inputs.species, voc_basis)
+    return emissions_kt_with(inputs, weights, factors, voc_basis)
+
+
+def country_dm_with(inputs: FireInputs, weights: DataFrame) -> DataFrame:
+    """``country_dm`` with precomputed source -> country weights."""
+    catalog = checked_catalog(inputs.fire)
+    annual = annual_dry_matter(raster.dry_matter_cells(inputs.fire))
+    totals = country_totals(annual, weights, ["fire_type", "year"]).withColumnRenamed("dm", "dm_kg")
+    keys = ["country", "fire_type", "year"]
+    return complete(totals, country_domain(inputs.mask, catalog), keys, "dm_kg").select(*keys, "dm_kg")
+
+
+def emissions_kt_with(inputs: FireInputs, weights: DataFrame, factors: DataFrame,
+                      voc_basis: str = presets.VOC_BASIS_VOC) -> DataFrame:
+    """Staging table in kt from precomputed weights and per-DM factors."""
+    dm = country_dm_with(inputs, weights)
     out = fx.apply_factors(dm.withColumnRenamed("dm_kg", "value"), factors, "value", KG_TO_KT)
     units = string_map_sql(presets.fire_units_kt(voc_basis))
     return out.selectExpr("fire_type AS sector", "country", "em", f"try_element_at({units}, em) AS unit",

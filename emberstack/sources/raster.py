@@ -164,19 +164,20 @@ def raster_cells(fire: DataFrame) -> DataFrame:
         "nanvl(value, CAST(NULL AS DOUBLE)) AS value")
 
 
-def dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER) -> DataFrame:
+def dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER, require_shares: bool = True) -> DataFrame:
     """Monthly dry matter per fire type and source cell: total x fire-type share.
 
     The total row and the share rows of one file, month and grid row are
     paired as arrays and multiplied element by element before exploding, so
     the join moves one row per grid row rather than one per cell. Shares are
-    used as given. A total row without any share rows fails the job.
-    Returns ``year, month, fire_type, row_idx, col_idx, dm`` where dm != 0.
+    used as given. A total row without any share rows fails the job, or,
+    with ``require_shares=False`` (rows still arriving), waits: it gives no
+    cells yet. Returns ``year, month, fire_type, row_idx, col_idx, dm`` where dm != 0.
     """
     keys = ["year", "month", "row_idx"]
     totals = total_rows(fire, var).selectExpr(*keys, "values AS total")
     shares = share_rows(fire, var).selectExpr(*keys, "fire_type", "values AS share")
-    paired = totals.join(shares, keys, "left")
+    paired = totals.join(shares, keys, "left" if require_shares else "inner")
     product = "zip_with(total, share, (t, s) -> CAST(t AS DOUBLE) * CAST(s AS DOUBLE))"
     checked = fail_if_sql("share IS NULL", f"a month has {var} totals but no fire-type shares", product)
     rows = paired.selectExpr(*keys, "fire_type", f"{checked} AS values")
