@@ -144,6 +144,18 @@ def country_totals(cells: DataFrame, weights: DataFrame, keys: list[str]) -> Dat
     return grid.zonal_sum(cells, weights, keys, "dm", on=CELL_KEYS)
 
 
+def completed_country_totals(cells: DataFrame, weights: DataFrame, domain: DataFrame, keys: list[str]) -> DataFrame:
+    """Country totals of dm x weight for every key of ``domain`` (0 where nothing burned).
+
+    The weighted contributions and the zero rows of the domain go through
+    one union and one grouped sum, so completion costs no extra shuffle.
+    """
+    w = weights.selectExpr("country", "row_idx", "col_idx", "weight AS _w")
+    parts = cells.join(w, CELL_KEYS).selectExpr(*keys, "dm * _w AS dm_kg")
+    zeros = domain.selectExpr(*keys, "0.0D AS dm_kg")
+    return parts.unionByName(zeros).groupBy(*keys).agg(F.sum("dm_kg").alias("dm_kg"))
+
+
 def country_dm(inputs: FireInputs) -> DataFrame:
     """Annual dry matter in kg per mask country, fire type and file year; 0 where none."""
     return country_dm_with(inputs, source_weights(inputs.fire, inputs.template, inputs.mask))
@@ -165,9 +177,8 @@ def country_monthly_dm(inputs: FireInputs) -> DataFrame:
     catalog = checked_catalog(inputs.fire)
     monthly = raster.dry_matter_cells(inputs.fire)
     w = source_weights(inputs.fire, inputs.template, inputs.mask)
-    totals = country_totals(monthly, w, ["fire_type", "year", "month"]).withColumnRenamed("dm", "dm_kg")
-    keys = ["country", "fire_type", "year", "month"]
-    return complete(totals, country_domain(inputs.mask, catalog, monthly=True), keys, "dm_kg").select(*keys, "dm_kg")
+    return completed_country_totals(monthly, w, country_domain(inputs.mask, catalog, monthly=True),
+                                    ["country", "fire_type", "year", "month"])
 
 
 # ---------------------------------------------------------------------------
@@ -206,9 +217,8 @@ def country_dm_with(inputs: FireInputs, weights: DataFrame) -> DataFrame:
     """``country_dm`` with precomputed source -> country weights."""
     catalog = checked_catalog(inputs.fire)
     annual = annual_dry_matter(raster.dry_matter_cells(inputs.fire))
-    totals = country_totals(annual, weights, ["fire_type", "year"]).withColumnRenamed("dm", "dm_kg")
-    keys = ["country", "fire_type", "year"]
-    return complete(totals, country_domain(inputs.mask, catalog), keys, "dm_kg").select(*keys, "dm_kg")
+    return completed_country_totals(annual, weights, country_domain(inputs.mask, catalog),
+                                    ["country", "fire_type", "year"])
 
 
 def emissions_kt_with(inputs: FireInputs, weights: DataFrame, factors: DataFrame,

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberstack.operators.aggregate import complete
 from emberstack.plans import fire as fire_plan
 from emberstack.plans.incremental import upsert_partitions
 from emberstack.runtime import new_run_dir, path_exists
@@ -31,9 +30,8 @@ def recompute_years(spark: SparkSession, staged: DataFrame, years: list[int], te
     weights = fire_plan.source_weights(staged, template, mask)
     catalog = raster.fire_catalog(rows)
     annual = fire_plan.annual_dry_matter(raster.dry_matter_cells(rows, require_shares=False))
-    totals = fire_plan.country_totals(annual, weights, ["fire_type", "year"]).withColumnRenamed("dm", "dm_kg")
-    keys = ["country", "fire_type", "year"]
-    return complete(totals, fire_plan.country_domain(mask, catalog), keys, "dm_kg").select(*COLUMNS)
+    return fire_plan.completed_country_totals(annual, weights, fire_plan.country_domain(mask, catalog),
+                                              ["country", "fire_type", "year"]).select(*COLUMNS)
 
 
 def start_fire_stream(spark: SparkSession, rows: DataFrame, template: DataFrame, mask: DataFrame,
