@@ -74,3 +74,35 @@ def split_dim(df: DataFrame, dim: str, sep: str, into: Sequence[str]) -> DataFra
 def with_metadata(df: DataFrame, column: str, **attrs: str) -> DataFrame:
     """Attach descriptive attributes (dataset, unit note) to a column's schema."""
     return df.withMetadata(column, dict(attrs))
+
+
+def union_aligned(frames: Sequence[DataFrame]) -> DataFrame:
+    """Bag union aligning columns by name; a column missing from a frame is NULL there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def stack_dim(frames: dict[str, DataFrame], dim: str) -> DataFrame:
+    """Stack frames along a new dimension ``dim`` labelled by their keys."""
+    return union_aligned([df.withColumn(dim, F.lit(label)) for label, df in frames.items()])
+
+
+def format_dim(df: DataFrame, name: str, template: str, drop: bool = False) -> DataFrame:
+    """Build dimension ``name`` from a template such as ``"CMIP7|{gas}|{sector}"``.
+
+    Fields are column names in braces; the result is NULL when a used field
+    is NULL (never the text ``null``). ``drop`` removes the used columns.
+    """
+    import string
+
+    parts, used = [], []
+    for text, field, _spec, _conv in string.Formatter().parse(template):
+        if text:
+            parts.append(F.lit(text))
+        if field:
+            parts.append(F.col(field).cast("string"))
+            used.append(field)
+    out = df.withColumn(name, F.concat(*parts) if parts else F.lit(""))
+    return out.drop(*[u for u in used if u != name]) if drop else out

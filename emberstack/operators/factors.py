@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberstack import presets
 from emberstack.functions.labels import clean_species_name, string_array_sql
-from emberstack.runtime import broadcast_lookup, fail_if_sql
+from emberstack.runtime import fail_if_sql
 
 
 def check_voc_basis(voc_basis: str) -> str:
@@ -69,8 +69,12 @@ def per_dry_matter(factors: DataFrame, gases: Sequence[str] = presets.GASES,
 
 def apply_factors(activity: DataFrame, factors: DataFrame, value: str = "value",
                   scale: float = 1.0) -> DataFrame:
-    """Activity (per fire type) x factor, one output row per gas."""
-    f = broadcast_lookup(factors.select("em", "sector", F.col("factor").alias("_factor")))
+    """Activity (per fire type) x factor, one output row per gas.
+
+    ``factors`` from ``per_dry_matter`` holds one row per output gas and
+    header fire type (at most 10 x 6), so it is broadcast.
+    """
+    f = F.broadcast(factors.selectExpr("em", "sector", "factor AS _factor"))
     out = activity.join(f.withColumnRenamed("sector", "fire_type"), "fire_type")
     others = [f"`{c}`" for c in activity.columns if c != value] + ["em"]
     return out.selectExpr(*others, f"{value} * _factor * {float(scale)!r} AS {value}")

@@ -66,6 +66,13 @@ class FireInputs:
     def with_fire(self, fire: DataFrame) -> "FireInputs":
         return FireInputs(fire, self.template, self.mask, self.lines, self.species)
 
+    @property
+    def catalog(self) -> raster.FireCatalog:
+        """File listing of ``fire`` (listed once per inputs object); repeated years fail."""
+        if getattr(self, "_catalog", None) is None:
+            self._catalog = checked_catalog(self.fire)
+        return self._catalog
+
 
 # ---------------------------------------------------------------------------
 # Source grid: dry matter per fire type
@@ -163,7 +170,7 @@ def country_dm(inputs: FireInputs) -> DataFrame:
 
 def country_dm_stepwise(inputs: FireInputs) -> DataFrame:
     """As ``country_dm`` but regrid, area and mask applied one after another."""
-    catalog = checked_catalog(inputs.fire)
+    catalog = inputs.catalog
     annual = annual_dry_matter(raster.dry_matter_cells(inputs.fire))
     gw = grid_weights(inputs.fire, inputs.template)
     kg = area_weighted(annual, gw)
@@ -174,7 +181,7 @@ def country_dm_stepwise(inputs: FireInputs) -> DataFrame:
 
 def country_monthly_dm(inputs: FireInputs) -> DataFrame:
     """Monthly dry matter in kg per mask country, fire type, year and month present."""
-    catalog = checked_catalog(inputs.fire)
+    catalog = inputs.catalog
     monthly = raster.dry_matter_cells(inputs.fire)
     w = source_weights(inputs.fire, inputs.template, inputs.mask)
     return completed_country_totals(monthly, w, country_domain(inputs.mask, catalog, monthly=True),
@@ -215,7 +222,7 @@ def emissions_kt(inputs: FireInputs, voc_basis: str = presets.VOC_BASIS_VOC) ->
 
 def country_dm_with(inputs: FireInputs, weights: DataFrame) -> DataFrame:
     """``country_dm`` with precomputed source -> country weights."""
-    catalog = checked_catalog(inputs.fire)
+    catalog = inputs.catalog
     annual = annual_dry_matter(raster.dry_matter_cells(inputs.fire))
     return completed_country_totals(annual, weights, country_domain(inputs.mask, catalog),
                                     ["country", "fire_type", "year"])
@@ -247,8 +254,7 @@ def release_from_kt(kt: DataFrame, catalog: raster.FireCatalog) -> DataFrame:
 
 
 def release(inputs: FireInputs, voc_basis: str = presets.VOC_BASIS_VOC) -> DataFrame:
-    catalog = checked_catalog(inputs.fire)
-    return release_from_kt(emissions_kt(inputs, voc_basis), catalog)
+    return release_from_kt(emissions_kt(inputs, voc_basis), inputs.catalog)
 
 
 # ---------------------------------------------------------------------------
@@ -448,7 +454,7 @@ def gas_factor_coverage(spark: SparkSession, folder: str) -> DataFrame:
     table = factor_table(lines)
     comp = composite(lines, species).select(F.lit("NMVOC").alias("em"), "sector", F.col("factor_voc").alias("factor"))
     found = table.where(F.col("em") != "NMVOC").unionByName(comp)
-    per_gas = found.groupBy("em").agg(F.count_if(F.col("factor") == 0).cast("int").alias("n_zero"))
+    per_gas = found.groupBy("em").agg(F.expr("CAST(count(DISTINCT IF(factor = 0, sector, NULL)) AS INT)").alias("n_zero"))
     gases = spark.createDataFrame([(g,) for g in presets.GASES], "em string")
     out = gases.join(per_gas.withColumn("present", F.lit(True)), "em", "left")
     return out.select("em", F.coalesce("present", F.lit(False)).alias("present"), "n_zero")

@@ -108,6 +108,16 @@ def _rx(pattern: str) -> str:
     return "'" + pattern.replace("\\", "\\\\") + "'"
 
 
+def scan_fire_files(spark, folder: str, glob: str = "*.parquet") -> DataFrame:
+    """Read yearly fire files exported one Parquet file each (array rows).
+
+    The file name of every row comes from the file it was read from, so the
+    year is parsed from the file names as for a stacked table.
+    """
+    rows = spark.read.option("pathGlobFilter", glob).parquet(folder)
+    return rows.selectExpr("_metadata.file_name AS file_name", "dataset", "row_idx", "values")
+
+
 def file_columns(df: DataFrame) -> DataFrame:
     """Add ``year`` from the file name."""
     return df.selectExpr("*", f"{YEAR_SQL} AS year")
