@@ -6,6 +6,9 @@ data AS (
     SELECT string_split_regex(trim(line), '\s+') AS tokens FROM factor_lines
     WHERE trim(line) != '' AND NOT starts_with(ltrim(line), '#')
 ),
-pos AS (SELECT generate_series AS i FROM generate_series(3, (SELECT len(tokens) FROM header)))
-SELECT d.tokens[1] AS em, h.tokens[pos.i] AS sector, CAST(d.tokens[pos.i - 1] AS DOUBLE) AS factor
-FROM data d, header h, pos
+ef AS (
+    SELECT tokens[1] AS em, unnest((SELECT tokens[3:] FROM header)) AS sector,
+           CAST(unnest(tokens[2:]) AS DOUBLE) AS factor
+    FROM data
+)
+SELECT em, sector, factor FROM ef
