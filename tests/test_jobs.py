@@ -113,13 +113,24 @@ def test_inventory_stream_restart_matches_batch(spark, sf_small, scratch):
     assert_same_rows(got, expected, rel=1e-9, abs_tol=1e-12)
 
 
-def test_fire_stream_matches_batch_with_split_months(spark, sf_small, scratch):
+def test_fire_stream_restart_matches_batch_with_split_months(spark, sf_small, scratch):
     landing = f"{scratch}/landing"
-    _split_table(f"{sf_small}/fire_raster.parquet", landing, "fire_raster", 5)
+    _split_table(f"{sf_small}/fire_raster.parquet", f"{scratch}/all", "fire_raster", 5)
+    os.makedirs(landing)
+    files = sorted(os.listdir(f"{scratch}/all"))
     inputs = fire.FireInputs.read(spark, sf_small)
-    rows = spark.readStream.schema(inputs.fire.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    fire_stream.start_fire_stream(spark, rows, inputs.template, inputs.mask, f"{scratch}/out",
-                                  f"{scratch}/ck").awaitTermination()
+
+    def run():
+        rows = spark.readStream.schema(inputs.fire.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        fire_stream.start_fire_stream(spark, rows, inputs.template, inputs.mask, f"{scratch}/out",
+                                      f"{scratch}/ck").awaitTermination()
+
+    for f in files[:2]:
+        os.link(f"{scratch}/all/{f}", f"{landing}/{f}")
+    run()
+    for f in files[2:]:
+        os.link(f"{scratch}/all/{f}", f"{landing}/{f}")
+    run()
     got = fire_stream.read_result(spark, f"{scratch}/out").toPandas()
     expected = fire.country_dm(inputs).toPandas()
     assert_same_rows(got, expected, rel=1e-9, abs_tol=1e-6)
