@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""SQL oracles (DuckDB dialect) stating what some queries return.
 
 Each ``<query>.sql`` file beside this module computes the result of the
 query of that name over views named after the input tables; tests compare

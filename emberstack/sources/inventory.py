@@ -77,17 +77,22 @@ def scan_wide_csv(spark: SparkSession, path: str, num_index: int = 4, prefix_len
     return long
 
 
-def release_file_name(gas: str, release: str) -> str:
-    return f"{gas}_CEDS_emissions_by_country_sector_v{release}.csv"
+# File name of one gas of a published inventory release: gas, then release label.
+RELEASE_FILE_TEMPLATE = "{gas}_CEDS_emissions_by_country_sector_v{release}.csv"
 
 
-def scan_release(spark: SparkSession, folder: str, gases: Sequence[str], release: str) -> DataFrame:
+def release_file_name(gas: str, release: str, template: str = RELEASE_FILE_TEMPLATE) -> str:
+    return template.format(gas=gas, release=release)
+
+
+def scan_release(spark: SparkSession, folder: str, gases: Sequence[str], release: str,
+                 template: str = RELEASE_FILE_TEMPLATE) -> DataFrame:
     """Stack the per-gas inventory CSV files of one release as long rows.
 
     Each file is read with its own header, so that a year missing from one
     file never shifts the values of another. A missing file is an error.
     """
-    frames = [scan_wide_csv(spark, f"{folder.rstrip('/')}/{release_file_name(g, release)}")
+    frames = [scan_wide_csv(spark, f"{folder.rstrip('/')}/{release_file_name(g, release, template)}")
               for g in gases]
     out = frames[0]
     for f in frames[1:]:
