@@ -46,8 +46,8 @@ def composite_factor(factors: DataFrame, weights: DataFrame) -> DataFrame:
 def replace_species(factors: DataFrame, composite: DataFrame, name: str = "NMVOC",
                     column: str = "factor_voc") -> DataFrame:
     """Put the composite factor in place of any row of species ``name``."""
-    built = composite.select(F.lit(name).alias("em"), "sector", F.col(column).alias("factor"))
-    return factors.where(F.col("em") != name).unionByName(built)
+    built = composite.selectExpr(f"'{name}' AS em", "sector", f"{column} AS factor")
+    return factors.where(f"em != '{name}'").unionByName(built)
 
 
 def per_dry_matter(factors: DataFrame, gases: Sequence[str] = presets.GASES,
@@ -57,7 +57,7 @@ def per_dry_matter(factors: DataFrame, gases: Sequence[str] = presets.GASES,
     One row per gas and fire type; NULL where the base factor is 0. A gas
     (or the base) missing from ``factors`` fails the job.
     """
-    base_rows = factors.where(F.col("em") == base).selectExpr("sector", "factor AS _base")
+    base_rows = factors.where(f"em = '{base}'").selectExpr("sector", "factor AS _base")
     sectors = factors.select("sector").distinct()
     grid = sectors.selectExpr(f"explode({string_array_sql(gases)}) AS em", "sector")
     joined = (grid.join(factors, ["em", "sector"], "left")

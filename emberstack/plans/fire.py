@@ -279,9 +279,8 @@ def share_sum_check(spark: SparkSession, folder: str, tolerance: float = 1e-3) -
     """
     fire = read_table(spark, folder, FIRE_RASTER)
     keys = ["year", "month", "row_idx", "col_idx"]
-    dm = raster.explode_values(raster.total_rows(fire).select("year", "month", "row_idx", "values"), "dm")
-    shares = raster.explode_values(
-        raster.share_rows(fire).select("year", "month", "row_idx", "values"), "share")
+    dm = raster.explode_values(raster.total_rows(fire), "dm", keys=["year", "month", "row_idx"])
+    shares = raster.explode_values(raster.share_rows(fire), "share", keys=["year", "month", "row_idx"])
     both = (dm.select(*keys, "dm", F.lit(None).cast("double").alias("share"))
             .unionByName(shares.select(*keys, F.lit(None).cast("double").alias("dm"), "share")))
     cells = both.groupBy(*keys).agg(F.coalesce(F.sum("dm"), F.lit(0.0)).alias("dm"),
@@ -527,7 +526,7 @@ def fire_type_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
 def fire_dm_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of monthly dry matter in burning cells per year."""
     fire = read_table(spark, folder, FIRE_RASTER)
-    cells = raster.explode_values(raster.total_rows(fire).select("year", "row_idx", "values"), "dm")
+    cells = raster.explode_values(raster.total_rows(fire), "dm", keys=["year", "row_idx"])
     return approx_quantiles(cells.where(F.col("dm") > 0), ["year"], "dm")
 
 
@@ -535,7 +534,7 @@ def approx_burning_cells(spark: SparkSession, folder: str, rsd: float = 0.005) -
     """Approximate count of distinct source cells that burned at least once per year."""
     fire = read_table(spark, folder, FIRE_RASTER)
     catalog = raster.fire_catalog(fire)
-    cells = raster.explode_values(raster.total_rows(fire).select("year", "row_idx", "values"), "dm")
+    cells = raster.explode_values(raster.total_rows(fire), "dm", keys=["year", "row_idx"])
     counts = cells.groupBy("year").agg(
         F.approx_count_distinct(F.struct("row_idx", "col_idx"), rsd).alias("n_cells"))
     years = spark.createDataFrame([(y,) for y in catalog.years], "year int")

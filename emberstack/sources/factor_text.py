@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberstack import presets
-from emberstack.runtime import fail_if
+from emberstack.runtime import fail_if_sql
 
 
 def factor_header(lines: DataFrame, header_line: int = presets.FACTOR_HEADER_LINE,
@@ -35,14 +35,13 @@ def factor_table_long(lines: DataFrame, header_line: int = presets.FACTOR_HEADER
     per header fire type. Returns ``em, sector, factor``.
     """
     types = factor_header(lines, header_line, fire_types)
-    text = F.trim(F.regexp_replace("line", r"^\s+|\s+$", ""))
-    data = lines.where((text != "") & ~text.startswith("#"))
-    tokens = F.split(text, r"\s+")
-    checked = fail_if(F.size(tokens) != len(types) + 1,
-                      f"a factor line does not hold a species and {len(types)} numbers", tokens)
-    rows = data.select(checked.alias("tokens"))
-    header = F.array(*[F.lit(t) for t in types])
-    return rows.select(
-        F.col("tokens")[0].alias("em"),
-        F.inline(F.arrays_zip(header.alias("sector"), F.slice("tokens", 2, len(types)).alias("factor"))),
-    ).select("em", "sector", F.col("factor").cast("double").alias("factor"))
+    text = "trim(regexp_replace(line, '^\\\\s+|\\\\s+$', ''))"
+    data = lines.where(f"{text} != '' AND NOT startswith({text}, '#')")
+    tokens = f"split({text}, '\\\\s+')"
+    checked = fail_if_sql(f"size({tokens}) != {len(types) + 1}",
+                          f"a factor line does not hold a species and {len(types)} numbers", tokens)
+    header = "array(" + ", ".join(f"'{t}'" for t in types) + ")"
+    return data.selectExpr(f"{checked} AS tokens").selectExpr(
+        "tokens[0] AS em",
+        f"inline(arrays_zip({header}, slice(tokens, 2, {len(types)})))",
+    ).selectExpr("em", "`0` AS sector", "CAST(`1` AS DOUBLE) AS factor")

@@ -147,12 +147,13 @@ def share_rows(fire: DataFrame, var: str | None = presets.DRY_MATTER) -> DataFra
 
 
 def explode_values(df: DataFrame, value_name: str = "value", keep_zero: bool = False,
-                   index_name: str = "col_idx") -> DataFrame:
+                   index_name: str = "col_idx", keys: list[str] | None = None) -> DataFrame:
     """One row per element of ``values``: its 0-based position and value as double.
 
     Zero elements are dropped unless ``keep_zero``; NaN elements are kept.
+    ``keys`` names the other columns to keep (all of them by default).
     """
-    others = [f"`{c}`" for c in df.columns if c != "values"]
+    others = [f"`{c}`" for c in (keys if keys is not None else df.columns) if c != "values"]
     cells = df.selectExpr(*others, "posexplode(values) AS (_pos, _val)")
     if not keep_zero:
         cells = cells.where("_val != 0")
@@ -168,7 +169,8 @@ def raster_cells(fire: DataFrame) -> DataFrame:
         "year", "month", "var", "'total' AS kind", "CAST(NULL AS STRING) AS fire_type", "row_idx", "values")
     shares = share_rows(fire, var=None).selectExpr(
         "year", "month", "var", "'share' AS kind", "fire_type", "row_idx", "values")
-    cells = explode_values(totals.unionByName(shares))
+    cells = explode_values(totals.unionByName(shares),
+                           keys=["year", "month", "var", "kind", "fire_type", "row_idx"])
     return cells.selectExpr(
         "year", "month", "make_date(year, month, 1) AS time", "var", "kind", "fire_type", "row_idx", "col_idx",
         "nanvl(value, CAST(NULL AS DOUBLE)) AS value")
@@ -191,7 +193,8 @@ def dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER, require_sha
     product = "zip_with(total, share, (t, s) -> CAST(t AS DOUBLE) * CAST(s AS DOUBLE))"
     checked = fail_if_sql("share IS NULL", f"a month has {var} totals but no fire-type shares", product)
     rows = paired.selectExpr(*keys, "fire_type", f"{checked} AS values")
-    return explode_values(rows, "dm").select("year", "month", "fire_type", "row_idx", "col_idx", "dm")
+    return explode_values(rows, "dm", keys=[*keys, "fire_type"]).select(
+        "year", "month", "fire_type", "row_idx", "col_idx", "dm")
 
 
 # ---------------------------------------------------------------------------
@@ -237,14 +240,14 @@ def cell_area_rows(fire: DataFrame) -> DataFrame:
     """Stored source cell areas of every file: ``year, row_idx, col_idx, area_m2``."""
     rows = fire.where(f"dataset = '{presets.DATASET_CELL_AREA}'").selectExpr(
         f"{YEAR_SQL} AS year", "row_idx", "values")
-    return explode_values(rows, "area_m2", keep_zero=True)
+    return explode_values(rows, "area_m2", keep_zero=True, keys=["year", "row_idx"])
 
 
 def source_cell_area(fire: DataFrame, first_file_name: str) -> DataFrame:
     """Stored source cell areas of one file: ``row_idx, col_idx, area_m2``."""
     rows = (fire.where(f"dataset = '{presets.DATASET_CELL_AREA}'")
             .where(F.col("file_name") == first_file_name).select("row_idx", "values"))
-    return explode_values(rows, "area_m2", keep_zero=True)
+    return explode_values(rows, "area_m2", keep_zero=True, keys=["row_idx"])
 
 
 def mask_weights(mask: DataFrame) -> DataFrame:
