@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberstack import presets
-from emberstack.functions.labels import is_beta_file, release_of_file_name, string_map
+from emberstack.functions.labels import string_map
 from emberstack.runtime import fail_if_sql
 
 
@@ -272,5 +272,5 @@ __all__ = [
     "FireCatalog", "FireFile", "fire_catalog", "file_columns", "total_rows", "share_rows",
     "explode_values", "raster_cells", "dry_matter_cells", "source_axes", "target_axes", "axis",
     "cell_area_rows", "source_cell_area", "mask_weights", "mask_countries", "release_column",
-    "is_beta_file", "release_of_file_name",
+    "scan_fire_files",
 ]
