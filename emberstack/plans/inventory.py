@@ -84,25 +84,29 @@ def sector_totals(raw: DataFrame, mapping: DataFrame, years: Iterable[int] | Non
 
 def release(raw: DataFrame, mapping: DataFrame, years: Iterable[int] | None = None,
             merges: dict[str, Sequence[str]] = presets.COUNTRY_MERGES,
-            units: dict[str, str] = presets.INVENTORY_UNITS) -> DataFrame:
+            units: dict[str, str] = presets.INVENTORY_UNITS, with_world: bool = True) -> DataFrame:
     """The national release in long form: ``gas, country, sector, unit, year, value``.
 
-    Plan: drop NULL units -> broadcast join to the checked mapping pairs ->
-    relabel merged countries -> one grouping-sets aggregate giving each
-    country and World, with one sum per year column -> unpivot the sums ->
-    kt to Mt. Values of all rows of a key add up; a year with no value
-    gives 0. ``years`` limits the scan to some year columns.
+    Plan: drop NULL units -> broadcast join to the mapping pairs -> relabel
+    merged countries -> one aggregate with one sum per year column (with
+    World as a second grouping set) -> unpivot the sums -> kt to Mt. Values
+    of all rows of a key add up; a year with no value gives 0. ``years``
+    limits the scan to some year columns; ``with_world=False`` leaves out
+    the World rows (and their grouping set).
     """
     rows = raw.where(F.col("units").isNotNull()).withColumnRenamed("sector", "sector_59")
     joined = rows.join(sector_pairs(mapping), "sector_59")
     joined = joined.withColumn("country", no_world(relabel(F.col("country"), invert_groups(merges))))
     cols, wanted = selected_years(raw, KEY_COLUMNS, years)
     keys = ["em", "sector", "country"]
-    sums = joined.groupingSets([keys, ["em", "sector"]], *keys).agg(
-        F.expr(year_array_sql(cols, wanted, "sum({c})")).alias("_sums"),
-        F.grouping("country").alias("_world"))
-    sums = sums.withColumn("country", F.when(F.col("_world") == 1, F.lit(presets.WORLD))
-                           .otherwise(F.col("country")))
+    sums_sql = year_array_sql(cols, wanted, "sum({c})")
+    if with_world:
+        sums = joined.groupingSets([keys, ["em", "sector"]], *keys).agg(
+            F.expr(sums_sql).alias("_sums"), F.grouping("country").alias("_world"))
+        sums = sums.withColumn("country", F.when(F.col("_world") == 1, F.lit(presets.WORLD))
+                               .otherwise(F.col("country")))
+    else:
+        sums = joined.groupBy(*keys).agg(F.expr(sums_sql).alias("_sums"))
     long = explode_year_array(sums, keys, wanted, "_sums", f"coalesce(_v, 0.0) * {KT_TO_MT}")
     return long.select(
         F.col("em").alias("gas"), "country", "sector",
@@ -127,9 +131,8 @@ def world_totals(raw: DataFrame, mapping: DataFrame, years: Iterable[int] | None
 
 def country_totals(raw: DataFrame, mapping: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
     """Release country rows (World excluded) summed over sectors: ``gas, country, year, value``."""
-    rel = release(raw, mapping, years)
-    return (rel.where(F.col("country") != presets.WORLD)
-            .groupBy("gas", "country", "year").agg(summed("value")))
+    rel = release(raw, mapping, years, with_world=False)
+    return rel.groupBy("gas", "country", "year").agg(summed("value"))
 
 
 def cells_array(raw: DataFrame) -> str:
@@ -208,7 +211,7 @@ def inventory_country_sector_shares(spark: SparkSession, folder: str,
                                     year: int = presets.INVENTORY_LAST_YEAR) -> DataFrame:
     """Share of each harmonized sector in a country's total per gas in ``year``."""
     raw, mapping = load_inventory(spark, folder)
-    rel = release(raw, mapping, [year]).where((F.col("year") == year) & (F.col("country") != presets.WORLD))
+    rel = release(raw, mapping, [year], with_world=False).where(F.col("year") == year)
     total = F.sum("value").over(Window.partitionBy("gas", "country"))
     return rel.select("gas", "country", "sector", F.try_divide(F.col("value"), total).alias("share"))
 
