@@ -89,6 +89,12 @@ def dry_matter(fire: DataFrame) -> DataFrame:
     return raster.dry_matter_cells(fire)
 
 
+def annual_cells(fire: DataFrame) -> DataFrame:
+    """Annual dm per fire type and source cell (kg/m2 per year), summed inside each file and grid row."""
+    checked_catalog(fire)
+    return raster.annual_dry_matter_cells(fire)
+
+
 def annual_dry_matter(monthly: DataFrame) -> DataFrame:
     """Sum monthly dm by calendar year; rows whose sum is 0 drop."""
     annual = monthly.groupBy("year", "fire_type", *CELL_KEYS).agg(F.sum("dm").alias("dm"))
@@ -171,7 +177,7 @@ def country_dm(inputs: FireInputs) -> DataFrame:
 def country_dm_stepwise(inputs: FireInputs) -> DataFrame:
     """As ``country_dm`` but regrid, area and mask applied one after another."""
     catalog = inputs.catalog
-    annual = annual_dry_matter(raster.dry_matter_cells(inputs.fire))
+    annual = raster.annual_dry_matter_cells(inputs.fire)
     gw = grid_weights(inputs.fire, inputs.template)
     kg = area_weighted(annual, gw)
     totals = grid.zonal_sum(kg, raster.mask_weights(inputs.mask), ["fire_type", "year"], "dm_kg")
@@ -223,7 +229,7 @@ def emissions_kt(inputs: FireInputs, voc_basis: str = presets.VOC_BASIS_VOC) ->
 def country_dm_with(inputs: FireInputs, weights: DataFrame) -> DataFrame:
     """``country_dm`` with precomputed source -> country weights."""
     catalog = inputs.catalog
-    annual = annual_dry_matter(raster.dry_matter_cells(inputs.fire))
+    annual = raster.annual_dry_matter_cells(inputs.fire)
     return completed_country_totals(annual, weights, country_domain(inputs.mask, catalog),
                                     ["country", "fire_type", "year"])
 
@@ -268,7 +274,7 @@ def dry_matter_by_fire_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_to_annual_dm(spark: SparkSession, folder: str) -> DataFrame:
     """Annual dry matter per source cell and fire type."""
-    return annual_dry_matter(dry_matter(read_table(spark, folder, FIRE_RASTER)))
+    return annual_cells(read_table(spark, folder, FIRE_RASTER))
 
 
 def share_sum_check(spark: SparkSession, folder: str, tolerance: float = 1e-3) -> DataFrame:
@@ -375,7 +381,7 @@ def target_cell_area(spark: SparkSession, folder: str) -> DataFrame:
 def regrid_annual_dm(spark: SparkSession, folder: str) -> DataFrame:
     """Annual dm by fire type interpolated bilinearly to target cell centres."""
     inputs = FireInputs.read(spark, folder)
-    annual = annual_dry_matter(dry_matter(inputs.fire))
+    annual = annual_cells(inputs.fire)
     return regridded(annual, grid_weights(inputs.fire, inputs.template)).select(
         "year", "fire_type", "lat_idx", "lon_idx", "dm")
 
@@ -383,7 +389,7 @@ def regrid_annual_dm(spark: SparkSession, folder: str) -> DataFrame:
 def area_weighted_dm(spark: SparkSession, folder: str) -> DataFrame:
     """Annual dm in kg per target cell and fire type."""
     inputs = FireInputs.read(spark, folder)
-    annual = annual_dry_matter(dry_matter(inputs.fire))
+    annual = annual_cells(inputs.fire)
     return area_weighted(annual, grid_weights(inputs.fire, inputs.template))
 
 
@@ -407,7 +413,7 @@ def unmasked_fire_mass(spark: SparkSession, folder: str) -> DataFrame:
     """Per year: regridded dry matter, the part the mask assigns to countries, and the rest."""
     inputs = FireInputs.read(spark, folder)
     catalog = checked_catalog(inputs.fire)
-    annual = annual_dry_matter(raster.dry_matter_cells(inputs.fire))
+    annual = raster.annual_dry_matter_cells(inputs.fire)
     gw = grid_weights(inputs.fire, inputs.template)
     total = area_weighted(annual, gw).groupBy("year").agg(F.sum("dm_kg").alias("total_kg"))
     w = grid.source_country_weights(raster.mask_weights(inputs.mask), gw.lat, gw.lon, gw.areas)
@@ -421,7 +427,7 @@ def unmasked_fire_mass(spark: SparkSession, folder: str) -> DataFrame:
 def regrid_mass_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Dry matter mass on the source grid against mass after regridding, per year and fire type."""
     inputs = FireInputs.read(spark, folder)
-    annual = annual_dry_matter(dry_matter(inputs.fire))
+    annual = annual_cells(inputs.fire)
     areas = raster.cell_area_rows(inputs.fire)
     source = (annual.join(areas, ["year", *CELL_KEYS], "left")
               .groupBy("year", "fire_type").agg(F.sum(F.col("dm") * F.col("area_m2")).alias("source_kg")))

@@ -197,6 +197,43 @@ def dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER, require_sha
         "year", "month", "fire_type", "row_idx", "col_idx", "dm")
 
 
+def annual_dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER,
+                            require_shares: bool = True) -> DataFrame:
+    """Annual dry matter per fire type and source cell, summed over the months of each file year.
+
+    The total and share rows of one file and grid row (at most 12 months x
+    7 datasets, whatever the data volume) are gathered by one shuffle on
+    ``(year, row_idx)``; each month's total is multiplied by its shares and
+    the months are added element by element inside that group, so the
+    monthly cells are never shuffled. A month with a total but no shares
+    fails the job, or with ``require_shares=False`` is left out for now.
+    Returns ``year, fire_type, row_idx, col_idx, dm`` where dm != 0.
+    """
+    totals = total_rows(fire, var).selectExpr(
+        "year", "row_idx", "named_struct('month', month, 'key', CAST(NULL AS STRING), 'v', values) AS item")
+    shares = share_rows(fire, var).selectExpr(
+        "year", "row_idx", "named_struct('month', month, 'key', fire_type, 'v', values) AS item")
+    grouped = totals.unionByName(shares).groupBy("year", "row_idx").agg(F.collect_list("item").alias("items"))
+    parts = grouped.selectExpr(
+        "year", "row_idx",
+        "filter(items, i -> i.key IS NULL) AS dms", "filter(items, i -> i.key IS NOT NULL) AS shs")
+    unpaired = "exists(dms, d -> NOT exists(shs, s -> s.month = d.month))"
+    check = fail_if_sql(unpaired, f"a month has {var} totals but no fire-type shares", "shs") if require_shares else "shs"
+    products = (
+        "transform(shs, s -> named_struct('t', s.key, 'p', zip_with("
+        "try_element_at(map_from_entries(transform(dms, d -> struct(d.month, d.v))), s.month), s.v,"
+        " (a, b) -> CAST(a AS DOUBLE) * CAST(b AS DOUBLE))))")
+    add = "IF(p.p IS NULL, acc, IF(acc IS NULL, p.p, zip_with(acc, p.p, (x, y) -> x + y)))"
+    annual = (
+        f"transform(array_distinct(transform(shs, s -> s.key)), t -> named_struct('fire_type', t, 'dm',"
+        f" aggregate(filter(products, p -> p.t = t), CAST(NULL AS ARRAY<DOUBLE>), (acc, p) -> {add})))")
+    per_type = (parts.selectExpr("year", "row_idx", "dms", f"{check} AS shs")
+                .selectExpr("year", "row_idx", f"{products} AS products", "shs")
+                .selectExpr("year", "row_idx", f"inline({annual})"))
+    cells = per_type.selectExpr("year", "fire_type", "row_idx", "posexplode(dm) AS (_pos, _val)").where("_val != 0")
+    return cells.selectExpr("year", "fire_type", "row_idx", "CAST(_pos AS INT) AS col_idx", "_val AS dm")
+
+
 # ---------------------------------------------------------------------------
 # Axes, areas and masks
 

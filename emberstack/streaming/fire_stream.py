@@ -29,7 +29,7 @@ def recompute_years(spark: SparkSession, staged: DataFrame, years: list[int], te
     rows = staged.where(F.expr(raster.YEAR_SQL).isin(years))
     weights = fire_plan.source_weights(staged, template, mask)
     catalog = raster.fire_catalog(rows)
-    annual = fire_plan.annual_dry_matter(raster.dry_matter_cells(rows, require_shares=False))
+    annual = raster.annual_dry_matter_cells(rows, require_shares=False)
     return fire_plan.completed_country_totals(annual, weights, fire_plan.country_domain(mask, catalog),
                                               ["country", "fire_type", "year"]).select(*COLUMNS)
 

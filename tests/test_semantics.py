@@ -110,12 +110,13 @@ def test_two_files_for_one_year_fail(spark, sf_small, scratch):
         fire.dry_matter_by_fire_type(spark, scratch)
 
 
-def test_month_without_shares_fails(spark, sf_small, scratch):
+@pytest.mark.parametrize("query", [fire.dry_matter_by_fire_type, fire.monthly_to_annual_dm])
+def test_month_without_shares_fails(spark, sf_small, scratch, query):
     rows = spark.read.parquet(f"{sf_small}/fire_raster.parquet")
     rows.where("NOT (file_name = 'firedm4.1_2001.hdf5' AND dataset LIKE 'emissions/03/partitioning/%')").write.parquet(
         f"{scratch}/fire_raster.parquet")
     with pytest.raises(PySparkException, match="no fire-type shares"):
-        fire.dry_matter_by_fire_type(spark, scratch).collect()
+        query(spark, scratch).collect()
 
 
 def test_format_union_and_stack(spark):
