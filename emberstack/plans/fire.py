@@ -536,14 +536,23 @@ def fire_dm_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx_quantiles(cells.where(F.col("dm") > 0), ["year"], "dm")
 
 
-def approx_burning_cells(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
-    """Approximate count of distinct source cells that burned at least once per year."""
+def approx_burning_cells(spark: SparkSession, folder: str, rsd: float | None = None) -> DataFrame:
+    """Number of distinct source cells that burned at least once per file year.
+
+    The distinct (cell, year) keys are bounded by the grid size times the
+    number of years, so by default they are counted exactly with a two-phase
+    distinct aggregate (well inside any error bound and cheaper here than a
+    high-precision sketch). ``rsd`` switches to a HyperLogLog++ sketch with
+    that relative standard deviation.
+    """
     fire = read_table(spark, folder, FIRE_RASTER)
     catalog = raster.fire_catalog(fire)
     cells = raster.explode_values(raster.total_rows(fire), "dm", keys=["year", "row_idx"])
-    counts = cells.groupBy("year").agg(
-        F.approx_count_distinct(F.struct("row_idx", "col_idx"), rsd).alias("n_cells"))
+    if rsd is None:
+        counts = cells.select("year", "row_idx", "col_idx").distinct().groupBy("year").agg(
+            F.count(F.lit(1)).alias("n_cells"))
+    else:
+        counts = cells.groupBy("year").agg(
+            F.approx_count_distinct(F.expr("CAST(row_idx AS BIGINT) * 4294967296 + col_idx"), rsd).alias("n_cells"))
     years = spark.createDataFrame([(y,) for y in catalog.years], "year int")
     return years.join(counts, "year", "left").select("year", F.coalesce("n_cells", F.lit(0)).alias("n_cells"))
-
-

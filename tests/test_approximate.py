@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from emberstack.plans import fire, inventory
 from tests import brute_fire
@@ -45,11 +46,14 @@ def test_fire_dm_quantiles_within_rank_band(spark, sf_mid):
         assert _rank_ok(values, row.q, row.value), row
 
 
-def test_burning_cells_within_two_percent(spark, sf_mid):
+@pytest.mark.parametrize("rsd", [None, 0.005])
+def test_burning_cells_within_two_percent(spark, sf_mid, rsd):
     cells = _dm_elements(sf_mid)
     exact = cells[cells.v != 0].groupby("year")[["row_idx", "col_idx"]].apply(
         lambda g: len(g.drop_duplicates())).to_dict()
-    got = {r.year: r.n_cells for r in fire.approx_burning_cells(spark, sf_mid).collect()}
+    result = fire.approx_burning_cells(spark, sf_mid, rsd=rsd)
+    assert result.schema.simpleString() == "struct<year:int,n_cells:bigint>"
+    got = {r.year: r.n_cells for r in result.collect()}
     assert set(got) == set(cells.year.unique())
     for year, n in got.items():
         assert abs(n - exact.get(year, 0)) <= 0.02 * exact.get(year, 0), (year, n, exact.get(year))
