@@ -63,8 +63,11 @@ class FireInputs:
                    read_table(spark, folder, COUNTRY_MASK), read_table(spark, folder, FACTOR_LINES),
                    read_table(spark, folder, VOC_SPECIES))
 
-    def with_fire(self, fire: DataFrame) -> "FireInputs":
-        return FireInputs(fire, self.template, self.mask, self.lines, self.species)
+    def with_fire(self, fire: DataFrame, catalog: raster.FireCatalog | None = None) -> "FireInputs":
+        """The same inputs over other fire rows (whose file listing may be given)."""
+        out = FireInputs(fire, self.template, self.mask, self.lines, self.species)
+        out._catalog = catalog
+        return out
 
     @property
     def catalog(self) -> raster.FireCatalog:

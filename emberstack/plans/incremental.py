@@ -115,11 +115,13 @@ def fire_kt_by_year(spark: SparkSession, inputs: fire_plan.FireInputs, out_dir:
             f"{shared}/factors")
     weights = spark.read.parquet(f"{shared}/weights")
     factors = spark.read.parquet(f"{shared}/factors")
-    by_year = {str(f.year): f.file_name for f in catalog.files}
+    by_year = {str(f.year): f for f in catalog.files}
 
     def one(year: str) -> DataFrame:
-        rows = inputs.fire.where(F.col("file_name") == by_year[year])
-        return fire_plan.emissions_kt_with(inputs.with_fire(rows), weights, factors)
+        entry = by_year[year]
+        rows = inputs.fire.where(F.col("file_name") == entry.file_name)
+        one_file = inputs.with_fire(rows, fire_plan.raster.FireCatalog([entry]))
+        return fire_plan.emissions_kt_with(one_file, weights, factors)
 
     return run_by_unit(spark, out_dir, sorted(by_year), one, stop_after)
 
