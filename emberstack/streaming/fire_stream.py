@@ -24,11 +24,12 @@ COLUMNS = ["country", "fire_type", "year", "dm_kg"]
 
 
 def recompute_years(spark: SparkSession, staged: DataFrame, years: list[int], template: DataFrame,
-                    mask: DataFrame) -> DataFrame:
+                    mask: DataFrame, listing: raster.FireCatalog | None = None) -> DataFrame:
     """Country dry matter of ``years`` from every staged row of those years."""
     rows = staged.where(F.expr(raster.YEAR_SQL).isin(years))
     weights = fire_plan.source_weights(staged, template, mask)
-    catalog = raster.fire_catalog(rows)
+    listing = listing or raster.fire_catalog(staged)
+    catalog = raster.FireCatalog([f for f in listing.files if f.year in set(years)])
     annual = raster.annual_dry_matter_cells(rows, require_shares=False)
     return fire_plan.completed_country_totals(annual, weights, fire_plan.country_domain(mask, catalog),
                                               ["country", "fire_type", "year"]).select(*COLUMNS)
@@ -45,8 +46,8 @@ def start_fire_stream(spark: SparkSession, rows: DataFrame, template: DataFrame,
         if not touched:
             return
         staged = spark.read.parquet(staging).drop("batch")
-        raster.fire_catalog(staged).require_unique_years()
-        upsert_partitions(recompute_years(spark, staged, touched, template, mask), result, "year")
+        listing = raster.fire_catalog(staged).require_unique_years()
+        upsert_partitions(recompute_years(spark, staged, touched, template, mask, listing), result, "year")
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(on_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
