@@ -50,7 +50,9 @@ def publish_national_release_from_csv(spark: SparkSession, inventory_folder: str
                                       mapping_path: str, out_dir: str) -> str:
     """The national release from per-gas CSV files, each read with its own header.
 
-    Returns the path of the wide release written under ``out_dir``.
+    A year column missing from one gas file gives 0 for that gas, as a
+    year with no value does. Returns the path of the wide release written
+    under ``out_dir``.
     """
     long = scan_release(spark, inventory_folder, gases, release).withColumnRenamed("sector", "sector_59")
     mapping = spark.read.parquet(mapping_path)
@@ -60,7 +62,7 @@ def publish_national_release_from_csv(spark: SparkSession, inventory_folder: str
     rel = totals.selectExpr("em AS gas", "country", "sector", "year", f"value * {inv_plan.KT_TO_MT!r} AS value")
     rel = rel.withColumn("unit", lookup(F.col("gas"), presets.INVENTORY_UNITS))
     path = f"{out_dir}/national_release"
-    write_wide_csv(rel.select(*inv_plan.RELEASE_COLUMNS), path, ["gas", "country", "sector", "unit"])
+    write_wide_csv(rel.select(*inv_plan.RELEASE_COLUMNS), path, ["gas", "country", "sector", "unit"], fill=0.0)
     return path
 
 

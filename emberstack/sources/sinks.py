@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def pivot_years(long: DataFrame, dims: Sequence[str], years: Sequence[int] | None = None,
-                check_unique: bool = True) -> DataFrame:
+                check_unique: bool = True, fill: float | None = None) -> DataFrame:
     """Long ``dims, year, value`` rows -> one row per key with a column per year.
 
     A key with two values for one year is an error. ``years`` fixes the
@@ -22,7 +22,8 @@ def pivot_years(long: DataFrame, dims: Sequence[str], years: Sequence[int] | Non
     if years is None:
         years = sorted(r.year for r in long.select("year").distinct().collect())
     wide = long.groupBy(*dims).pivot("year", list(years)).agg(F.first("value"))
-    return wide.select(*dims, *[F.col(str(y)) for y in years])
+    wide = wide.select(*dims, *[F.col(str(y)) for y in years])
+    return wide if fill is None else wide.fillna(fill, [str(y) for y in years])
 
 
 def order_output(df: DataFrame, dims: Sequence[str], world_col: str | None = "country",
@@ -35,9 +36,10 @@ def order_output(df: DataFrame, dims: Sequence[str], world_col: str | None = "co
 
 
 def write_wide_csv(long: DataFrame, path: str, dims: Sequence[str],
-                   years: Sequence[int] | None = None, single_file: bool = False) -> None:
-    """Write key columns then one column per year; missing values are empty."""
-    wide = order_output(pivot_years(long, dims, years), dims)
+                   years: Sequence[int] | None = None, single_file: bool = False,
+                   fill: float | None = None) -> None:
+    """Write key columns then one column per year; missing values are empty unless ``fill`` is given."""
+    wide = order_output(pivot_years(long, dims, years, fill=fill), dims)
     if single_file:
         wide = wide.coalesce(1)
     wide.write.mode("overwrite").option("header", True).csv(path)

@@ -6,6 +6,7 @@ import glob
 import os
 
 import pandas as pd
+import pytest
 import pyarrow.parquet as pq
 
 from emberstack.plans import fire, incremental, inventory, publish
@@ -134,3 +135,22 @@ def test_fire_stream_restart_matches_batch_with_split_months(spark, sf_small, sc
     got = fire_stream.read_result(spark, f"{scratch}/out").toPandas()
     expected = fire.country_dm(inputs).toPandas()
     assert_same_rows(got, expected, rel=1e-9, abs_tol=1e-6)
+
+
+def test_release_from_per_gas_csv_files(spark, scratch):
+    folder = f"{scratch}/csv"
+    os.makedirs(folder)
+    # invented inventory lines for the test: the N2O file has no 2000 column
+    with open(f"{folder}/CO2_CEDS_emissions_by_country_sector_v1.csv", "w") as out:
+        out.write("em,country,sector,units,X2000,X2001\nCO2,isr,power,ktCO2,1000,1100\nCO2,pse,power,ktCO2,100,200\n")
+    with open(f"{folder}/N2O_CEDS_emissions_by_country_sector_v1.csv", "w") as out:
+        out.write("em,country,sector,units,X2001\nN2O,usa,road,ktN2O,30\n")
+    spark.createDataFrame([("power", "Energy"), ("road", "Transport")],
+                          "sectors_59_2024 string, harmonization_sectors string").write.parquet(f"{scratch}/map")
+    path = publish.publish_national_release_from_csv(spark, folder, ["CO2", "N2O"], "1", f"{scratch}/map", scratch)
+    written = _wide_to_long(path, ["gas", "country", "sector", "unit"])
+    got = {(r.gas, r.country, r.year): r.value for r in written.itertuples()}
+    assert got[("CO2", "isr_pse", 2000)] == pytest.approx(1.1)
+    assert got[("CO2", "World", 2001)] == pytest.approx(1.3)
+    assert got[("N2O", "usa", 2001)] == pytest.approx(0.03)
+    assert got[("N2O", "usa", 2000)] == 0.0
