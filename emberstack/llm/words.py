@@ -78,7 +78,7 @@ class WordScanner:
         for rows in text_slices(offsets):
             starts, ends, first = self.spans(data, offsets, rows)
             part = data[offsets[rows.start]:offsets[rows.stop]]
-            yield Words(rows, self._hash(part, starts, ends), first)
+            yield Words(rows, self.span_hashes(self.running_hash(part), starts, ends), first)
 
     def spans(self, data: np.ndarray, offsets: np.ndarray, rows: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where words start and end in the slice's bytes, and each document's first word."""
@@ -95,11 +95,15 @@ class WordScanner:
         starts = np.flatnonzero(starts)
         return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets[rows.start:rows.stop + 1] - low)
 
-    def _hash(self, part: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def running_hash(self, part: np.ndarray) -> np.ndarray:
+        """Running sums from which ``span_hashes`` takes the hash of any span of ``part``."""
         if len(part) >= len(self.up):
             self.up, self.down = _powers(_BASE, len(part) + 1), _powers(_BASE_INVERSE, len(part) + 1)
         total = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(self.codes[part] * self.up[:len(part)], out=total[1:])
+        return total
+
+    def span_hashes(self, total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((total[ends] - total[starts]) * self.down[starts])
 
 
