@@ -5,7 +5,7 @@ beginnings that are more common in toxic texts, a short list of known insults, a
 patterns such as shouting. A generative label model estimates how often each
 voter fires in either class and how voters depend on each other, and turns votes
 into the posterior probability that a document is toxic. A linear classifier
-learns these posteriors from term counts, and scores every document.
+learns these posteriors from term densities, and scores every document.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from emberstack.llm.words import WordScanner, text_bytes, text_slices
 #: Insults that count as terms even where the sample doesn't show them.
 INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "worthless", "pathetic", "disgusting", "clown")
 #: Word beginnings that are terms, in bytes; 0 is the whole word.
-BEGINNINGS = (0, 4, 5, 6, 8)
+BEGINNINGS = (0, 4, 5, 6, 7, 8)
 TERMS = 512
+TOXIC_WEIGHT = 3
 TERM_LISTS = 32
 SAMPLE_PER_CLASS = 4000
 #: Letters and every byte outside ASCII; punctuation, digits and space part the words.
@@ -38,6 +39,7 @@ class Terms(NamedTuple):
     owner: np.ndarray
     hashes: np.ndarray
     patterns: np.ndarray
+    n_words: np.ndarray
 
 
 def scan_terms(scanner: WordScanner, texts: pa.Array) -> Iterator[Terms]:
@@ -53,7 +55,7 @@ def scan_terms(scanner: WordScanner, texts: pa.Array) -> Iterator[Terms]:
             low = starts[long]
             hashes.append(scanner.span_hashes(total, low, low + size if size else ends[long]) ^ np.uint64(k))
             owner.append(words[long])
-        yield Terms(rows, np.concatenate(owner), np.concatenate(hashes), _patterns(part, offsets[rows.start:rows.stop + 1] - offsets[rows.start]))
+        yield Terms(rows, np.concatenate(owner), np.concatenate(hashes), _patterns(part, offsets[rows.start:rows.stop + 1] - offsets[rows.start]), np.diff(first))
 
 
 def _patterns(part: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -96,14 +98,15 @@ class TermTable:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(self.terms >> np.uint64(44)).astype(np.int64)] = True
 
-    def counts(self, found: Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Document, term place and count, for the terms that occur."""
+    def density(self, found: Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Document, term place and how dense the term is there, for the terms that occur."""
         near = self.maybe[(found.hashes >> np.uint64(44)).astype(np.int64)]
         hashes, owner = found.hashes[near], found.owner[near]
         place = np.minimum(np.searchsorted(self.terms, hashes), max(0, len(self.terms) - 1))
         hit = self.terms[place] == hashes if len(self.terms) else np.zeros(len(hashes), bool)
         cells, counts = np.unique(owner[hit] * len(self.terms) + place[hit], return_counts=True)
-        return cells // max(1, len(self.terms)), cells % max(1, len(self.terms)), counts
+        doc, place = cells // max(1, len(self.terms)), cells % max(1, len(self.terms))
+        return doc, place, np.log1p(1000 * counts / (found.n_words[doc] + 100))
 
 
 def _sample_features(table: TermTable):
@@ -112,8 +115,8 @@ def _sample_features(table: TermTable):
         for batch in batches:
             for terms in scan_terms(scanner, batch.column("text")):
                 row = np.zeros((len(terms.patterns), len(table.terms) + 3), np.float32)
-                doc, place, count = table.counts(terms)
-                row[doc, place] = count
+                doc, place, dense = table.density(terms)
+                row[doc, place] = dense
                 row[:, len(table.terms):] = terms.patterns
                 part = batch.slice(terms.rows.start, len(row))
                 yield pa.RecordBatch.from_arrays(
@@ -147,7 +150,7 @@ def label_model(votes: np.ndarray, known: np.ndarray, weight: np.ndarray, passes
     return posterior
 
 
-def fit_linear(x: np.ndarray, target: np.ndarray, weight: np.ndarray, penalty: float = 0.3, steps: int = 12) -> np.ndarray:
+def fit_linear(x: np.ndarray, target: np.ndarray, weight: np.ndarray, penalty: float = 0.1, steps: int = 12) -> np.ndarray:
     """Logistic regression on soft targets by Newton steps; the last weight is the intercept."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     beta, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
@@ -199,14 +202,14 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, usable: Column, per_clas
         weights = np.append(np.where(np.isin(table.terms, known), 3.0, 0.0), [0, 0, 0, -2.0])
         return ToxicityModel(table.terms, weights)
     x = np.frombuffer(b"".join(rows.features), np.float32).reshape(len(rows), -1)
-    x = np.hstack([np.log1p(x[:, :-3]), x[:, -3:]])
     place = np.searchsorted(table.terms, ranked)
     lists = [x[:, place[k::TERM_LISTS]].max(axis=1) > 0 for k in range(min(TERM_LISTS, len(place)))]
     lists.append(x[:, np.searchsorted(table.terms, known)].max(axis=1) > 0)
     lists += [x[:, -3] > 0.3, x[:, -2] > 0.01, x[:, -1] > 0.01]
     weight = rows.weight.to_numpy()
     posterior = label_model(np.column_stack(lists).astype(float), rows.label.to_numpy(), weight)
-    return ToxicityModel(table.terms, fit_linear(x, posterior, weight))
+    # A missed toxic text costs as much as TOXIC_WEIGHT flagged clean ones.
+    return ToxicityModel(table.terms, fit_linear(x, posterior, weight * (1 + (TOXIC_WEIGHT - 1) * posterior)))
 
 
 def _score_batches(model: ToxicityModel):
@@ -215,8 +218,8 @@ def _score_batches(model: ToxicityModel):
         n = len(model.terms)
         for batch in batches:
             for terms in scan_terms(scanner, batch.column("text_to_score")):
-                doc, place, count = table.counts(terms)
-                odds = np.bincount(doc, model.weights[place] * np.log1p(count), len(terms.patterns))
+                doc, place, dense = table.density(terms)
+                odds = np.bincount(doc, model.weights[place] * dense, len(terms.patterns))
                 odds += terms.patterns @ model.weights[n:-1] + model.weights[-1]
                 part = batch.slice(terms.rows.start, len(odds))
                 columns = [c for c in part.schema.names if c != "text_to_score"]
