@@ -222,20 +222,18 @@ def _score_batches(model: ToxicityModel):
                 odds = np.bincount(doc, model.weights[place] * dense, len(terms.patterns))
                 odds += terms.patterns @ model.weights[n:-1] + model.weights[-1]
                 part = batch.slice(terms.rows.start, len(odds))
-                columns = [c for c in part.schema.names if c != "text_to_score"]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(c) for c in columns] + [pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))], names=[*columns, "score"])
+                    [part.column("row"), pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))], names=["row", "score"])
     return run
 
 
-def score(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of ``docs`` and ``score``, the probability that the whole text is toxic.
+def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``row``, all columns of ``docs``, and ``score``, the probability that the whole text is toxic.
 
-    Null and empty texts get the score of a text without any term. ``keep`` may
-    not hold a column called ``score``.
+    Null and empty texts get the score of a text without any term.
     """
-    rows = docs.select(*keep, F.col("text").cast("string").alias("text_to_score"))
-    schema = ", ".join([f"`{n}` {t}" for n, t in rows.dtypes if n != "text_to_score"] + ["score double"])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").cast("string").alias("text_to_score"))
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, score double"
     return rows.mapInArrow(_score_batches(model), schema)
 
 
@@ -243,5 +241,6 @@ def toxicity_query(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels outside fold 0 of 5."""
     docs = read(spark, folder, "documents")
     model = fit(docs, read(spark, folder, "labels"), "toxic", fold(5) != 0)
-    return (score(docs, model, ["doc_id"]).withColumn("held_out", fold(5) == 0)
+    ids = docs.select("doc_id", "text")
+    return (score(ids, model).select("row.doc_id", "score").withColumn("held_out", fold(5) == 0)
             .selectExpr("doc_id", "held_out", "score", "int(score >= 0.5) AS predicted"))
