@@ -122,6 +122,25 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair ``a, b`` of different components that can reach the similarity, and few others.
+
+    Shingles are ordered from rare to common. Two similar sets must share one of
+    their first shingles, and at the first that they share, enough must be left in
+    both. So a common passage alone brings no pair together.
+    """
+    items = sets.selectExpr("id", "component_id", "size(shingles) AS n", "explode(shingles) AS shingle")
+    common = items.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
+    ordered = (items.join(common, "shingle", "left").groupBy("id", "component_id", "n")
+               .agg(F.array_sort(F.collect_list(F.struct(F.expr("coalesce(documents, 1) AS documents"), "shingle"))).alias("items")))
+    first = (ordered.selectExpr("id", "component_id", "n", f"posexplode(slice(items, 1, n - ({percent} * n + 99) div 100 + 1)) AS (pos, item)")
+             .where("item.documents > 1").selectExpr("id", "component_id", "n", "pos", "item.shingle AS shingle"))
+    return (first.alias("x").join(first.alias("y"), "shingle")
+            .where(f"x.id < y.id AND x.component_id <> y.component_id "
+                   f"AND {100 + percent} * least(x.n - x.pos, y.n - y.pos) >= {percent} * (x.n + y.n)")
+            .selectExpr("x.id AS a", "y.id AS b").distinct())
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Group the documents that are linked, directly or through others.
 
@@ -135,9 +154,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int
     linked with nothing and kept, its group is null.
 
     Equal sets are first folded into one representative, so copies cost a row
-    each. In every bucket of a band all members are compared with one of them; as
-    that joins dense groups completely, only members still in different groups
-    are then compared with each other.
+    each. In every bucket of a band all members are compared with one of them, which
+    joins dense groups completely. Members of buckets that still hold several
+    groups are then matched across groups by their rarest shingles.
     """
     percent = round(threshold * 100)
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
@@ -154,12 +173,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int
 
     bands = (usable.join(copies, "doc_id", "left_anti")
              .select(F.explode("bands").alias("band"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")))
-    hubs = (bands.groupBy("band").agg(F.min(F.struct("id", "n")).alias("hub"), F.count("*").alias("members"))
-            .where("members > 1"))
-    members = saved(bands.join(hubs, "band").selectExpr("band", "id", "n", "hub.id AS hub", "hub.n AS hub_n"), "buckets")
+    shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    shared = saved(bands.join(shared, "band"), "buckets")
+    # In a crowd of edited copies, the text they come from meets most of them: it is compared with all others.
+    crowd = shared.groupBy("id").agg(F.sum("members").alias("crowd"))
+    hubs = (shared.join(crowd, "id").groupBy("band").agg(F.min(F.struct(F.expr("-crowd AS crowd"), "id", "n")).alias("hub")))
+    members = saved(shared.join(hubs, "band").selectExpr("band", "id", "n", "hub.id AS hub", "hub.n AS hub_n"), "buckets")
 
     tried = saved(members.where(f"id <> hub AND {_close_in_size('n', 'hub_n', percent)}")
-                  .selectExpr("hub AS a", "id AS b").distinct(), "pairs")
+                  .selectExpr("least(hub, id) AS a", "greatest(hub, id) AS b").distinct(), "pairs")
     wanted = members.select("id").distinct()
     sets = saved(docs.join(wanted, docs.doc_id == wanted.id, "left_semi")
                  .mapInArrow(_shingle_batches(shingle_words), f"id {types['doc_id']}, shingles array<long>"), "shingles")
@@ -169,10 +191,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int
     rest = (members.where("id <> hub").join(grouped, "id", "left")
             .withColumn("component_id", F.coalesce("component_id", "id")))
     split = rest.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-    rest = rest.join(split, "band", "left_semi").select("band", "id", "n", "component_id")
-    across = (rest.alias("x").join(rest.alias("y"), "band")
-              .where(f"x.id < y.id AND x.component_id <> y.component_id AND {_close_in_size('x.n', 'y.n', percent)}")
-              .selectExpr("x.id AS a", "y.id AS b").distinct().join(tried, ["a", "b"], "left_anti"))
+    rest = rest.join(split, "band", "left_semi").select("id", "component_id").distinct()
+    across = _possible_pairs(sets.join(rest, "id"), percent).join(tried, ["a", "b"], "left_anti")
     links = links.union(_confirmed(saved(across, "pairs"), sets, percent))
 
     grouped = components(links.union(copies.selectExpr("leader AS a", "doc_id AS b")))
