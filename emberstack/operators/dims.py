@@ -64,7 +64,7 @@ def split_dim(df: DataFrame, dim: str, sep: str, into: Sequence[str]) -> DataFra
 
     A label with another number of parts fails the job.
     """
-    parts = F.split(F.col(dim), sep)
+    parts = F.split(F.col(dim), "\\Q" + sep + "\\E")
     checked = fail_if(F.size(parts) != len(into), f"{dim} does not split into {len(into)} parts", parts)
     out = df.withColumn("_parts", checked)
     out = out.withColumns({name: F.col("_parts")[i] for i, name in enumerate(into)})

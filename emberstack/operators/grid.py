@@ -23,25 +23,19 @@ DEFAULT_BUCKET = 1.0
 
 
 def axis_intervals(src: DataFrame) -> DataFrame:
-    """Adjacent source nodes as intervals ``lo_idx, lo, hi_idx, hi, last``.
+    """Source nodes with the next node by coordinate: ``lo_idx, lo, hi_idx, hi``.
 
-    The axis must be monotonic in its index (ascending or descending); a
-    change of direction or a repeated coordinate fails the job. ``last``
-    marks the top interval, which is closed at its upper end.
+    Indices may have gaps but must rise or fall along the axis; a change of
+    direction or a repeated coordinate fails the job. The last node, and the
+    only one of a single-node axis, has no next node (NULL). An axis holds at
+    most a few thousand nodes.
     """
-    a = src.selectExpr("idx AS i0", "coord AS c0")
-    b = src.selectExpr("idx AS i1", "coord AS c1")
-    steps = a.join(b, F.expr("i1 = i0 + 1")).selectExpr("i0", "c0", "i1", "c1", "signum(c1 - c0) AS dir")
-    nxt = steps.selectExpr("i0 AS n_i0", "dir AS n_dir")
-    bad = "dir = 0 OR (n_dir IS NOT NULL AND n_dir != dir)"
-    checked = steps.join(nxt, F.expr("n_i0 = i1"), "left").selectExpr(
-        "i0", "c0", "i1", "c1", fail_if_sql(bad, "axis coordinates are not strictly monotonic", "dir") + " AS dir")
-    iv = checked.selectExpr(
-        "IF(dir > 0, i0, i1) AS lo_idx", "IF(dir > 0, c0, c1) AS lo",
-        "IF(dir > 0, i1, i0) AS hi_idx", "IF(dir > 0, c1, c0) AS hi")
-    starts = iv.selectExpr("lo_idx AS _start")
-    return (iv.join(starts, F.expr("hi_idx = _start"), "left")
-            .selectExpr("lo_idx", "lo", "hi_idx", "hi", "_start IS NULL AS last"))
+    steps = src.selectExpr("idx AS lo_idx", "coord AS lo", "lead(idx) OVER (ORDER BY coord, idx) AS hi_idx",
+                           "lead(coord) OVER (ORDER BY coord, idx) AS hi")
+    turns = steps.selectExpr("*", "lag(signum(hi_idx - lo_idx)) OVER (ORDER BY lo, lo_idx) AS before")
+    bad = "hi = lo OR signum(hi_idx - lo_idx) != before"
+    return turns.selectExpr("lo_idx", fail_if_sql(bad, "axis coordinates are not strictly monotonic", "lo") + " AS lo",
+                            "hi_idx", "hi")
 
 
 def axis_weights(src: DataFrame, dst: DataFrame, bucket: float = DEFAULT_BUCKET) -> DataFrame:
@@ -55,13 +49,13 @@ def axis_weights(src: DataFrame, dst: DataFrame, bucket: float = DEFAULT_BUCKET)
     """
     b = repr(float(bucket))
     iv = axis_intervals(src).selectExpr(
-        "*", f"explode(sequence(CAST(floor(lo / {b}) AS BIGINT), CAST(floor(hi / {b}) AS BIGINT))) AS bucket")
+        "*", f"explode(sequence(CAST(floor(lo / {b}) AS BIGINT), CAST(floor(coalesce(hi, lo) / {b}) AS BIGINT))) AS bucket")
     t = dst.selectExpr("idx AS dst_idx", "coord AS x", f"CAST(floor(coord / {b}) AS BIGINT) AS bucket")
-    hit = t.join(iv, "bucket").where("x >= lo AND (x < hi OR (last AND x = hi))")
+    hit = t.join(iv, "bucket").where("x >= lo AND (x < hi OR x = lo)")
     pairs = hit.selectExpr(
         "dst_idx",
-        "inline(array(named_struct('src_idx', lo_idx, 'w', (hi - x) / (hi - lo)),"
-        " named_struct('src_idx', hi_idx, 'w', (x - lo) / (hi - lo))))")
+        "inline(array(named_struct('src_idx', lo_idx, 'w', coalesce((hi - x) / (hi - lo), 1D)),"
+        " named_struct('src_idx', hi_idx, 'w', coalesce((x - lo) / (hi - lo), 0D))))")
     return pairs.where("w != 0")
 
 

@@ -5,13 +5,14 @@ fire ``Sulfur`` and ``VOC`` become ``SO2`` and ``NMVOC``), country, sector
 (inventory harmonized sectors and the four fire sectors are disjoint) and
 unit in Mt per year. Fire NOx is mass of NO while the inventory counts NO2,
 so fire NOx is converted to NO2 mass before the two are put side by side.
-``source`` tells the origin. Countries keep their own codes; World rows of
-each source are kept as they are.
+``source`` tells the origin. Countries that the inventory reports together
+are merged in the fire rows too; World rows of each source are kept as they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberstack import presets
 from emberstack.functions.labels import string_map_sql
@@ -30,9 +31,11 @@ def fire_rows(release: DataFrame) -> DataFrame:
     parts = release.selectExpr(
         "country", "split_part(variable, '|', 3) AS _gas", "split_part(variable, '|', 4) AS sector", "year", "value")
     gas = f"coalesce(try_element_at({names}, _gas), _gas)"
-    return parts.selectExpr(
-        "'open_fire' AS source", "country", f"{gas} AS gas", "sector", f"concat('Mt ', {gas}, '/yr') AS unit",
+    merged = string_map_sql({code: name for name, codes in presets.COUNTRY_MERGES.items() for code in codes})
+    rows = parts.selectExpr(
+        "'open_fire' AS source", f"coalesce(try_element_at({merged}, country), country) AS country", f"{gas} AS gas", "sector", f"concat('Mt ', {gas}, '/yr') AS unit",
         "year", f"IF(_gas = 'NOx', value * {NO2_MOLAR_MASS / NO_MOLAR_MASS!r}, value) AS value")
+    return rows.groupBy([c for c in COLUMNS if c != "value"]).agg(F.sum("value").alias("value"))
 
 
 def inventory_rows(release: DataFrame) -> DataFrame:

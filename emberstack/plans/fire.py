@@ -57,11 +57,9 @@ class FireInputs:
     lines: DataFrame
     species: DataFrame
 
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "FireInputs":
-        return cls(read_table(spark, folder, FIRE_RASTER), read_table(spark, folder, GRID_TEMPLATE),
-                   read_table(spark, folder, COUNTRY_MASK), read_table(spark, folder, FACTOR_LINES),
-                   read_table(spark, folder, VOC_SPECIES))
+    @staticmethod
+    def read(spark: SparkSession, folder: str) -> "FireInputs":
+        return _StoredFireInputs(spark, folder)
 
     def with_fire(self, fire: DataFrame, catalog: raster.FireCatalog | None = None) -> "FireInputs":
         """The same inputs over other fire rows (whose file listing may be given)."""
@@ -77,6 +75,22 @@ class FireInputs:
         return self._catalog
 
 
+class _StoredFireInputs(FireInputs):
+    """Inputs from the tables of a folder, each opened when it is first used."""
+
+    TABLES = {"fire": FIRE_RASTER, "template": GRID_TEMPLATE, "mask": COUNTRY_MASK, "lines": FACTOR_LINES, "species": VOC_SPECIES}
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._source = spark, folder
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in self.TABLES:
+            raise AttributeError(name)
+        table = read_table(*self._source, self.TABLES[name])
+        setattr(self, name, table)
+        return table
+
+
 # ---------------------------------------------------------------------------
 # Source grid: dry matter per fire type
 

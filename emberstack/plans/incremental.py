@@ -111,6 +111,7 @@ def fire_kt_by_year(spark: SparkSession, inputs: fire_plan.FireInputs, out_dir:
     if not path_exists(spark, f"{shared}/weights/_SUCCESS"):
         fire_plan.source_weights(inputs.fire, inputs.template, inputs.mask).write.mode("overwrite").parquet(
             f"{shared}/weights")
+    if not path_exists(spark, f"{shared}/factors/_SUCCESS"):
         fire_plan.emission_factors(inputs.lines, inputs.species).write.mode("overwrite").parquet(
             f"{shared}/factors")
     weights = spark.read.parquet(f"{shared}/weights")

@@ -157,7 +157,7 @@ def national_inventory_release(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_long_series(spark: SparkSession, folder: str) -> DataFrame:
     """Wide inventory rows as long rows, 123 per input row, nothing summed or dropped."""
-    raw, _ = load_inventory(spark, folder)
+    raw = read_table(spark, folder, INVENTORY_RAW)
     return long_series(raw).select("em", "country", "sector", "units", "year", "value")
 
 
@@ -240,7 +240,7 @@ def inventory_dimension_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_missing_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Missing and zero year cells per gas and year over all inventory rows."""
-    raw, _ = load_inventory(spark, folder)
+    raw = read_table(spark, folder, INVENTORY_RAW)
     cols, wanted = selected_years(raw, KEY_COLUMNS)
     per_gas = raw.groupBy("em").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -258,7 +258,7 @@ def inventory_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     Rows are compared on every column (NULL equals NULL, NaN equals NaN, as
     Spark's grouping does). Two aggregations: per distinct row, then per key.
     """
-    raw, _ = load_inventory(spark, folder)
+    raw = read_table(spark, folder, INVENTORY_RAW)
     per_row = raw.groupBy("em", "country", "sector", "units", F.expr(cells_array(raw)).alias("_cells")).count()
     per_key = per_row.groupBy("em", "country", "sector").agg(
         F.sum("count").alias("n_rows"), F.count(F.lit(1)).alias("_distinct"))
@@ -272,7 +272,7 @@ def inventory_reporting_span(spark: SparkSession, folder: str) -> DataFrame:
     One aggregate per (gas, country) flags, for each year column, whether
     any row reports a non-zero value; the flagged years give the span.
     """
-    raw, _ = load_inventory(spark, folder)
+    raw = read_table(spark, folder, INVENTORY_RAW)
     cols, wanted = selected_years(raw, KEY_COLUMNS)
     flags = raw.groupBy("em", "country").agg(
         F.expr(year_array_sql(cols, wanted, "coalesce(bool_or({c} != 0), false)")).alias("_flags"))

@@ -146,6 +146,15 @@ def share_rows(fire: DataFrame, var: str | None = presets.DRY_MATTER) -> DataFra
         "row_idx", "values")
 
 
+def total_and_share_rows(fire: DataFrame, var: str = presets.DRY_MATTER) -> DataFrame:
+    """Totals and shares of ``var`` from one scan: ``year, month, fire_type, row_idx, values``; a total has no fire type."""
+    total, share = _rx(presets.TOTAL_PATTERN), _rx(presets.SHARE_PATTERN)
+    return (fire.where("dataset LIKE 'emissions/%'")
+            .where(f"regexp_extract(dataset, {total}, 2) = '{var}' OR regexp_extract(dataset, {share}, 2) = '{var}'")
+            .selectExpr(f"{YEAR_SQL} AS year", "CAST(split_part(dataset, '/', 2) AS INT) AS month",
+                        f"nullif(regexp_extract(dataset, {share}, 3), '') AS fire_type", "row_idx", "values"))
+
+
 def explode_values(df: DataFrame, value_name: str = "value", keep_zero: bool = False,
                    index_name: str = "col_idx", keys: list[str] | None = None) -> DataFrame:
     """One row per element of ``values``: its 0-based position and value as double.
@@ -190,7 +199,7 @@ def dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER, require_sha
     totals = total_rows(fire, var).selectExpr(*keys, "values AS total")
     shares = share_rows(fire, var).selectExpr(*keys, "fire_type", "values AS share")
     paired = totals.join(shares, keys, "left" if require_shares else "inner")
-    product = "zip_with(total, share, (t, s) -> CAST(t AS DOUBLE) * CAST(s AS DOUBLE))"
+    product = "zip_with(total, share, (t, s) -> nanvl(CAST(t AS DOUBLE) * CAST(s AS DOUBLE), 0D))"
     checked = fail_if_sql("share IS NULL", f"a month has {var} totals but no fire-type shares", product)
     rows = paired.selectExpr(*keys, "fire_type", f"{checked} AS values")
     return explode_values(rows, "dm", keys=[*keys, "fire_type"]).select(
@@ -209,11 +218,8 @@ def annual_dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER,
     fails the job, or with ``require_shares=False`` is left out for now.
     Returns ``year, fire_type, row_idx, col_idx, dm`` where dm != 0.
     """
-    totals = total_rows(fire, var).selectExpr(
-        "year", "row_idx", "named_struct('month', month, 'key', CAST(NULL AS STRING), 'v', values) AS item")
-    shares = share_rows(fire, var).selectExpr(
-        "year", "row_idx", "named_struct('month', month, 'key', fire_type, 'v', values) AS item")
-    grouped = totals.unionByName(shares).groupBy("year", "row_idx").agg(F.collect_list("item").alias("items"))
+    grouped = (total_and_share_rows(fire, var).groupBy("year", "row_idx")
+               .agg(F.expr("collect_list(named_struct('month', month, 'key', fire_type, 'v', values)) AS items")))
     parts = grouped.selectExpr(
         "year", "row_idx",
         "filter(items, i -> i.key IS NULL) AS dms", "filter(items, i -> i.key IS NOT NULL) AS shs")
@@ -222,7 +228,7 @@ def annual_dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER,
     products = (
         "transform(shs, s -> named_struct('t', s.key, 'p', zip_with("
         "try_element_at(map_from_entries(transform(dms, d -> struct(d.month, d.v))), s.month), s.v,"
-        " (a, b) -> CAST(a AS DOUBLE) * CAST(b AS DOUBLE))))")
+        " (a, b) -> nanvl(CAST(a AS DOUBLE) * CAST(b AS DOUBLE), 0D))))")
     add = "IF(p.p IS NULL, acc, IF(acc IS NULL, p.p, zip_with(acc, p.p, (x, y) -> x + y)))"
     annual = (
         f"transform(array_distinct(transform(shs, s -> s.key)), t -> named_struct('fire_type', t, 'dm',"

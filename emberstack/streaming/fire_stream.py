@@ -18,7 +18,7 @@ from emberstack.plans import fire as fire_plan
 from emberstack.plans.incremental import upsert_partitions
 from emberstack.runtime import new_run_dir, path_exists
 from emberstack.sources import raster
-from emberstack.sources.tables import COUNTRY_MASK, FIRE_RASTER, GRID_TEMPLATE, read_table, table_path
+from emberstack.sources.tables import COUNTRY_MASK, FIRE_RASTER, GRID_TEMPLATE, read_table, stream_table
 
 COLUMNS = ["country", "fire_type", "year", "dm_kg"]
 
@@ -63,10 +63,7 @@ def read_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def fire_raster_stream_annual(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the fire table into a fresh run folder and return the maintained country dry matter."""
-    static = read_table(spark, folder, FIRE_RASTER)
-    rows = (spark.readStream.schema(static.schema)
-            .option("pathGlobFilter", table_path("", FIRE_RASTER).lstrip("/"))
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+    rows = stream_table(spark, folder, FIRE_RASTER, max_files_per_trigger)
     run = new_run_dir(spark, "fire-stream")
     query = start_fire_stream(spark, rows, read_table(spark, folder, GRID_TEMPLATE),
                               read_table(spark, folder, COUNTRY_MASK), f"{run}/out", f"{run}/checkpoint")

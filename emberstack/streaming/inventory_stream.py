@@ -23,7 +23,7 @@ from emberstack.plans.inventory import KT_TO_MT
 from emberstack.runtime import list_names, new_run_dir
 from emberstack.sources.inventory import KEY_COLUMNS, explode_year_array, selected_years, year_array_sql
 from emberstack.sources.lookups import sector_pairs
-from emberstack.sources.tables import INVENTORY_RAW, SECTOR_MAPPING, read_table, table_path
+from emberstack.sources.tables import INVENTORY_RAW, SECTOR_MAPPING, read_table, stream_table
 
 
 def running_sums(rows: DataFrame, mapping: DataFrame,
@@ -75,9 +75,7 @@ def release_from_snapshot(spark: SparkSession, path: str, years: Sequence[int],
 def inventory_stream_release(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the inventory table file by file into a fresh run folder and return the release."""
     static = read_table(spark, folder, INVENTORY_RAW)
-    rows = (spark.readStream.schema(static.schema)
-            .option("pathGlobFilter", table_path("", INVENTORY_RAW).lstrip("/"))
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+    rows = stream_table(spark, folder, INVENTORY_RAW, max_files_per_trigger)
     run = new_run_dir(spark, "inventory-stream")
     query = start_release_stream(rows, read_table(spark, folder, SECTOR_MAPPING), f"{run}/out", f"{run}/checkpoint")
     query.awaitTermination()
