@@ -33,25 +33,24 @@ def highest_quotients(weights: np.ndarray, seats: int, most: np.ndarray) -> np.n
     """
     weights, most = np.asarray(weights, float), np.asarray(most, np.int64)
     seats = min(int(seats), int(most[weights > 0].sum()))
-    low, high = 0.0, float(seats)
-    held = np.zeros(len(weights), np.int64)
-    total = max(weights.sum(), 1e-300)
-    for _ in range(80):  # seats that a common threshold gives for sure
-        rate = (low + high) / 2
-        trial = np.minimum(most, np.floor(weights / total * rate + 0.5).astype(np.int64))
-        if trial.sum() <= seats:
-            low, held = rate, trial
-            if high == float(seats) and rate > 0.999 * seats:
-                high *= 2
-        else:
-            high = rate
-    while held.sum() < seats:  # the rest, a round of highest quotients at a time
-        quotient = np.where(held < most, weights / (2 * held + 1), -1.0)
-        best = np.argsort(-quotient, kind="stable")[:seats - held.sum()]
-        best = best[quotient[best] > 0]
-        best = best[quotient[best] >= quotient[best[0]] / 2]
-        held[best] += 1
-    return held
+    if seats <= 0:
+        return np.zeros(len(weights), np.int64)
+
+    def held(rate: float) -> np.ndarray:
+        """Seats whose quotient is at least 1 / (2 * rate)."""
+        return np.minimum(most, np.floor(np.minimum(weights * rate + 0.5, 2.0**62)).astype(np.int64))
+
+    low, high = 0.0, 1.0 / weights.max()
+    while held(high).sum() < seats:
+        low, high = high, 2 * high
+    for _ in range(100):
+        middle = (low + high) / 2
+        low, high = (middle, high) if held(middle).sum() < seats else (low, middle)
+    out = held(low)
+    # Only equal quotients are left between the two rates.
+    next_ones = np.flatnonzero(held(high) > out)[:seats - out.sum()]
+    out[next_ones] += 1
+    return out
 
 
 def capped_targets(weights: np.ndarray, total: float, most: np.ndarray) -> np.ndarray:

@@ -219,7 +219,7 @@ def _score_batches(model: ToxicityModel):
         for batch in batches:
             for terms in scan_terms(scanner, batch.column("text_to_score")):
                 doc, place, dense = table.density(terms)
-                odds = np.bincount(doc, model.weights[place] * dense, len(terms.patterns))
+                odds = np.bincount(doc, model.weights[place] * dense, len(terms.patterns)).astype(float)
                 odds += terms.patterns @ model.weights[n:-1] + model.weights[-1]
                 part = batch.slice(terms.rows.start, len(odds))
                 yield pa.RecordBatch.from_arrays(
