@@ -8,19 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_labels(df: DataFrame, dims: Sequence[str]) -> DataFrame:
-    """Distinct label combinations of ``dims``."""
-    return df.select(*dims).distinct()
-
-
-def audit_unmapped(df: DataFrame, dims: Sequence[str], check: Sequence[str] | None = None) -> DataFrame:
-    """Distinct ``dims`` of the rows where any of ``check`` (default ``dims``) is NULL."""
-    cond = F.lit(False)
-    for c in (check or dims):
-        cond = cond | F.col(c).isNull()
-    return df.where(cond).select(*dims).distinct()
-
-
 def describe_dims(df: DataFrame, dims: Sequence[str]) -> DataFrame:
     """Each dimension with its distinct non-null labels (code point order) and their count.
 

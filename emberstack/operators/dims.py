@@ -11,35 +11,11 @@ from emberstack.functions.labels import relabel as relabel_col
 from emberstack.runtime import fail_if
 
 
-def rename_dims(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename dimensions; names that are not columns are ignored."""
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-
-
-def assign_dims(df: DataFrame, order: Sequence[str] | None = None, **labels: str) -> DataFrame:
-    """Add constant dimensions, optionally putting the columns in ``order``."""
-    out = df.withColumns({k: F.lit(v) for k, v in labels.items()})
-    if order is not None:
-        rest = [c for c in out.columns if c not in order]
-        out = out.select(*order, *rest)
-    return out
-
-
-def drop_dims(df: DataFrame, *dims: str) -> DataFrame:
-    """Remove dimensions without aggregating."""
-    return df.drop(*dims)
-
-
 def relabel(df: DataFrame, dim: str, mapping: dict[str, str]) -> DataFrame:
     """Replace labels of ``dim`` by ``mapping``; unmapped labels pass through."""
     return df.withColumn(dim, relabel_col(F.col(dim), mapping))
 
 
-def drop_null_keys(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a missing label in ``subset`` (all columns if None)."""
-    return df.na.drop(subset=list(subset) if subset else None)
-
-
 def filter_labels(df: DataFrame, dim: str, labels: Sequence[str]) -> DataFrame:
     """Keep rows whose ``dim`` is one of ``labels``."""
     return df.where(F.col(dim).isin(list(labels)))
@@ -71,11 +47,6 @@ def split_dim(df: DataFrame, dim: str, sep: str, into: Sequence[str]) -> DataFra
     return out.drop("_parts", dim)
 
 
-def with_metadata(df: DataFrame, column: str, **attrs: str) -> DataFrame:
-    """Attach descriptive attributes (dataset, unit note) to a column's schema."""
-    return df.withMetadata(column, dict(attrs))
-
-
 def union_aligned(frames: Sequence[DataFrame]) -> DataFrame:
     """Bag union aligning columns by name; a column missing from a frame is NULL there."""
     out = frames[0]

@@ -92,11 +92,6 @@ def area_weight(cells: DataFrame, areas: DataFrame, value: str = "value", area:
     return cells.join(a, "lat_idx").selectExpr(*others, f"{value} * _area AS {target}")
 
 
-def annual_total(cells: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
-    """Sum monthly values by year (partial years are summed as they are)."""
-    return cells.groupBy("year", *keys).agg(F.sum(value).alias(value))
-
-
 def zonal_sum(cells: DataFrame, weights: DataFrame, keys: Sequence[str], value: str = "value",
               on: Sequence[str] = ("lat_idx", "lon_idx")) -> DataFrame:
     """Weighted total per country: sum of value x weight over the cells it covers.

@@ -172,9 +172,3 @@ def upsert_fire_file(spark: SparkSession, table_dir: str, new_file: DataFrame,
     """
     upsert_partitions(fire_plan.emissions_kt(inputs.with_fire(new_file)), table_dir, "year")
     return read_partitioned(spark, table_dir, fire_plan.KT_COLUMNS)
-
-
-def existing_years(spark: SparkSession, table_dir: str) -> list[int]:
-    return sorted(int(n.split("=", 1)[1]) for n in list_names(spark, table_dir) if n.startswith("year="))
-
-

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders, checked broadcasts, lazy checks."""
+"""Session-level helpers: shared work folders, lazy checks."""
 
 from __future__ import annotations
 
@@ -8,10 +8,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Lookup tables (sector sheet, unit tables, factor tables, grid axes) are far
-# below this; a table above it is joined with a shuffle instead.
-LOOKUP_MAX_ROWS = 2_000_000
-
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for tables that jobs write and read back.
@@ -27,7 +23,7 @@ def work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="emberstack-")
     sc.setCheckpointDir(folder)
@@ -39,16 +35,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_lookup(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven to hold at most ``max_rows`` rows.
-
-    Counting stops at ``max_rows + 1``; a larger table is returned unmarked
-    so that the join falls back to a shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def fail_if(condition: Column, message: str, value: Column) -> Column:
     """``value``, or a task failure with ``message`` where ``condition`` holds.
 
@@ -80,17 +66,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    """Atomically move a finished folder into place (one rename on the file system)."""
-    fs, s = hadoop_fs(spark, src)
-    _, d = hadoop_fs(spark, dst)
-    parent = d.getParent()
-    if not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(s, d):
-        raise RuntimeError(f"could not move {src} to {dst}")
-
-
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     fs, p = hadoop_fs(spark, path)
     out = fs.create(p, True)
@@ -103,10 +78,3 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
-
-
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (never an input path)."""
-    fs, p = hadoop_fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

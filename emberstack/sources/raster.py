@@ -11,11 +11,10 @@ import re
 import warnings
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberstack import presets
-from emberstack.functions.labels import string_map
 from emberstack.runtime import fail_if_sql
 
 
@@ -305,15 +304,9 @@ def mask_countries(mask: DataFrame) -> DataFrame:
     return mask.selectExpr("dataset AS country").distinct()
 
 
-def release_column(catalog: FireCatalog, year: Column) -> Column:
-    """Data release label per year, from the file names."""
-    by_year = {str(y): r for y, r in catalog.release_by_year().items()}
-    return F.try_element_at(string_map(by_year), year.cast("string"))
-
-
 __all__ = [
     "FireCatalog", "FireFile", "fire_catalog", "file_columns", "total_rows", "share_rows",
     "explode_values", "raster_cells", "dry_matter_cells", "source_axes", "target_axes", "axis",
-    "cell_area_rows", "source_cell_area", "mask_weights", "mask_countries", "release_column",
+    "cell_area_rows", "source_cell_area", "mask_weights", "mask_countries",
     "scan_fire_files",
 ]

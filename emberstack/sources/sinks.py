@@ -43,12 +43,3 @@ def write_wide_csv(long: DataFrame, path: str, dims: Sequence[str],
     if single_file:
         wide = wide.coalesce(1)
     wide.write.mode("overwrite").option("header", True).csv(path)
-
-
-def stage_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as Parquet and read it back, cutting the lineage."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
