@@ -1,12 +1,9 @@
-"""Cell areas of regular latitude-longitude grids, as column expressions."""
+"""Cell areas of regular latitude-longitude grids, as SQL expressions."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from emberstack import presets
 
 
@@ -39,15 +36,3 @@ def wgs84_cell_area_sql(lat: str, dlat: float = presets.TARGET_RESOLUTION,
 
     north, south = _edges_sql(lat, dlat)
     return f"({semi_minor * semi_minor * math.radians(dlon) / 2.0!r} * ({f(north)} - {f(south)}))"
-
-
-def sphere_cell_area(lat: Column | str, dlat: float = presets.TARGET_RESOLUTION,
-                     dlon: float = presets.TARGET_RESOLUTION) -> Column:
-    """Sphere cell area of a latitude column (name) as a Column."""
-    return F.expr(sphere_cell_area_sql(str(lat), dlat, dlon))
-
-
-def wgs84_cell_area(lat: str, dlat: float = presets.TARGET_RESOLUTION,
-                    dlon: float = presets.TARGET_RESOLUTION) -> Column:
-    """WGS84 cell area of a latitude column (name) as a Column."""
-    return F.expr(wgs84_cell_area_sql(lat, dlat, dlon))

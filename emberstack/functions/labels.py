@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from emberstack import presets
 
-_YEAR_LABEL = re.compile(r"^(?P<prefix>\D*)(?P<year>\d+)$")
-
 
 def year_of_label(label: str, prefix: str = presets.INVENTORY_YEAR_PREFIX) -> int:
     """Year of a wide column name such as ``X2010``; anything else is an error."""
@@ -19,11 +15,6 @@ def year_of_label(label: str, prefix: str = presets.INVENTORY_YEAR_PREFIX) -> in
     return int(label[len(prefix):])
 
 
-def parse_year_label(col: Column, prefix_len: int = 1) -> Column:
-    """Year of a label column, dropping exactly ``prefix_len`` leading characters."""
-    return F.substring(col, prefix_len + 1, 1 << 20).cast("int")
-
-
 def file_stem(col: Column) -> Column:
     """File name without its last extension (``a_1997.hdf5`` -> ``a_1997``)."""
     return F.regexp_replace(col, r"\.[^.]*$", "")
@@ -38,36 +29,16 @@ def is_beta_file(col: Column) -> Column:
     return file_stem(col).endswith("_beta")
 
 
-def release_of_file_name(col: Column) -> Column:
-    """Text before the first ``_`` of a fire file name (the data release)."""
-    return F.split_part(col, F.lit("_"), F.lit(1))
-
-
-def month_start(year: Column, month: Column) -> Column:
-    """First day of the month as a date."""
-    return F.make_date(year, month, F.lit(1))
-
-
 def per_year_unit(units: Column) -> Column:
     """Inventory unit text in Mt per year: ``ktCO2`` / ``kt CO2`` -> ``Mt CO2/yr``."""
     return F.concat(F.lit("Mt "), F.trim(F.regexp_replace(units, r"^kt", "")), F.lit("/yr"))
 
 
-def kt_to_mt_unit(unit: Column) -> Column:
-    """Replace every ``kt`` in a unit label by ``Mt``."""
-    return F.replace(unit, F.lit("kt"), F.lit("Mt"))
-
-
 def clean_species_name(col: Column) -> Column:
     """``C2H6 (ethane)`` -> ``C2H6``; names with an inner space stay unchanged."""
     return F.regexp_replace(col, r"^([A-Za-z0-9_]+) *\(.*\)$", "$1")
 
 
-def none_if_nan(col: Column) -> Column:
-    """NaN -> NULL, so that missing has one representation."""
-    return F.nanvl(col, F.lit(None).cast("double"))
-
-
 def missing(col: Column) -> Column:
     """True where a double cell is null or NaN."""
     return col.isNull() | F.isnan(col)

@@ -59,19 +59,26 @@ def axis_weights(src: DataFrame, dst: DataFrame, bucket: float = DEFAULT_BUCKET)
     return pairs.where("w != 0")
 
 
+def spread_to_targets(cells: DataFrame, lat_w: DataFrame, lon_w: DataFrame) -> DataFrame:
+    """Each source cell once per target cell that it is a neighbour of, with the weights ``_wy`` and ``_wx``.
+
+    ``lat_w`` and ``lon_w`` come from ``axis_weights``; both hold at most two
+    rows per target coordinate, so they are broadcast.
+    """
+    lat = F.broadcast(lat_w.selectExpr("src_idx AS row_idx", "dst_idx AS lat_idx", "w AS _wy"))
+    lon = F.broadcast(lon_w.selectExpr("src_idx AS col_idx", "dst_idx AS lon_idx", "w AS _wx"))
+    return cells.join(lat, "row_idx").join(lon, "col_idx")
+
+
 def regrid_bilinear(cells: DataFrame, lat_w: DataFrame, lon_w: DataFrame, keys: Sequence[str],
                     value: str = "value") -> DataFrame:
     """Bilinear interpolation of source cells to target cell centres.
 
-    ``lat_w`` and ``lon_w`` come from ``axis_weights``; both hold at most two
-    rows per target coordinate, so they are broadcast. Each source cell is
-    spread to the targets it neighbours; the target value is the weighted
-    sum (a cell without a row counts 0). Weights are never renormalized.
+    The target value is the weighted sum of its neighbours (a cell without a
+    row counts 0). Weights are never renormalized.
     Returns ``keys..., lat_idx, lon_idx, value``.
     """
-    lat = F.broadcast(lat_w.selectExpr("src_idx AS row_idx", "dst_idx AS lat_idx", "w AS _wy"))
-    lon = F.broadcast(lon_w.selectExpr("src_idx AS col_idx", "dst_idx AS lon_idx", "w AS _wx"))
-    spread = cells.join(lat, "row_idx").join(lon, "col_idx")
+    spread = spread_to_targets(cells, lat_w, lon_w)
     return spread.groupBy(*keys, "lat_idx", "lon_idx").agg(F.expr(f"sum({value} * _wy * _wx)").alias(value))
 
 

@@ -31,6 +31,7 @@ from emberstack.operators import grid
 from emberstack.operators.aggregate import complete, summed
 from emberstack.operators.audit import describe_dims
 from emberstack.operators.ranking import approx_quantiles, top_k
+from emberstack.runtime import new_run_dir
 from emberstack.sources import raster
 from emberstack.sources.factor_text import factor_table_long as parse_factor_lines
 from emberstack.sources.tables import (
@@ -211,6 +212,67 @@ def country_monthly_dm(inputs: FireInputs) -> DataFrame:
                                     ["country", "fire_type", "year", "month"])
 
 
+def carbon_balance(inputs: FireInputs) -> DataFrame:
+    """Carbon stored in the fire files against carbon derived from dry matter, in grams per mask country and file year.
+
+    Both are aligned by source cell and brought to countries with one set of weights.
+    Returns ``country, year, stored_g, derived_g, ratio``; 0 where nothing burned.
+    """
+    catalog = inputs.catalog
+    # One factor per fire type.
+    factors = {r.sector: r.factor for r in factor_table(inputs.lines).where(f"em = '{presets.CARBON}'").collect()}
+    if not factors:
+        raise ValueError(f"the factor table has no species {presets.CARBON}")
+    cells = raster.annual_carbon_cells(inputs.fire, factors)
+    weights = source_weights(inputs.fire, inputs.template, inputs.mask)
+    parts = cells.join(weights, CELL_KEYS).selectExpr("country", "year", "stored * weight AS stored_g", "derived * weight AS derived_g")
+    years = ", ".join(str(y) for y in catalog.years)
+    zeros = raster.mask_countries(inputs.mask).selectExpr("country", f"explode(array({years})) AS year", "0D AS stored_g", "0D AS derived_g")
+    sums = parts.unionByName(zeros).groupBy("country", "year").agg(F.sum("stored_g").alias("stored_g"), F.sum("derived_g").alias("derived_g"))
+    return sums.selectExpr("*", "try_divide(stored_g, derived_g) AS ratio")
+
+
+# ---------------------------------------------------------------------------
+# Gridded outputs
+
+
+def fire_sector_sql(fire_type: str = "fire_type") -> str:
+    return f"try_element_at({string_map_sql(presets.FIRE_SECTORS)}, {fire_type})"
+
+
+def gridded_emissions(inputs: FireInputs) -> DataFrame:
+    """Monthly emissions on the target grid, in kg per m2, by fire sector and with one column per gas.
+
+    Interpolation, factors and the sum over fire types are linear, so they share one
+    grouped sum. Returns ``year, month, sector, lat_idx, lon_idx, BC, ..., SO2``.
+    """
+    monthly = dry_matter(inputs.fire)
+    gw = grid_weights(inputs.fire, inputs.template)
+    gases = presets.GASES
+    # One row per fire type.
+    factors = F.broadcast(emission_factors(inputs.lines, inputs.species).groupBy(F.col("sector").alias("fire_type")).agg(
+        *[F.expr(f"coalesce(max(IF(em = '{g}', factor, NULL)), 0D) AS `_{g}`") for g in gases]))
+    spread = grid.spread_to_targets(monthly, gw.lat, gw.lon).join(factors, "fire_type")
+    sums = (spread.selectExpr("*", f"{fire_sector_sql()} AS sector", "dm * _wy * _wx AS _dm")
+            .groupBy("year", "month", "sector", "lat_idx", "lon_idx").agg(*[F.expr(f"sum(_dm * `_{g}`) AS `{g}`") for g in gases]))
+    return sums.where(" OR ".join(f"`{g}` != 0" for g in gases))
+
+
+def gridding_patterns(inputs: FireInputs) -> DataFrame:
+    """Where and when the fires of each country and sector burn: ``country, sector, month, lat_idx, lon_idx, share``.
+
+    Years are added up before regridding. The shares of a country and sector add up to 1.
+    """
+    gw = grid_weights(inputs.fire, inputs.template)
+    monthly = dry_matter(inputs.fire).groupBy(F.expr(f"{fire_sector_sql()} AS sector"), "month", *CELL_KEYS).agg(F.sum("dm").alias("dm"))
+    kg = grid.area_weight(grid.regrid_bilinear(monthly, gw.lat, gw.lon, ["sector", "month"], "dm"), gw.areas, "dm")
+    burned = (kg.join(raster.mask_weights(inputs.mask), ["lat_idx", "lon_idx"])
+              .selectExpr("country", "sector", "month", "lat_idx", "lon_idx", "dm * weight AS burned").where("burned != 0"))
+    totals = country_totals(monthly, grid.source_country_weights(raster.mask_weights(inputs.mask), gw.lat, gw.lon, gw.areas), ["sector"])
+    return (burned.join(totals.withColumnRenamed("dm", "_total"), ["country", "sector"])
+            .selectExpr("country", "sector", "month", "lat_idx", "lon_idx", "burned / _total AS share"))
+
+
 # ---------------------------------------------------------------------------
 # Emission factors
 
@@ -297,29 +359,25 @@ def monthly_to_annual_dm(spark: SparkSession, folder: str) -> DataFrame:
 def share_sum_check(spark: SparkSession, folder: str, tolerance: float = 1e-3) -> DataFrame:
     """Burning cells whose fire-type shares do not add up to one, and shares where nothing burned.
 
-    Non-zero totals and non-zero shares are unioned and summed per cell in
-    one aggregation; a cell absent on one side counts 0 there.
+    The total and the shares of a file, month and grid row are gathered and added up
+    element by element; only the cells at fault leave the arrays.
     """
-    fire = read_table(spark, folder, FIRE_RASTER)
-    keys = ["year", "month", "row_idx", "col_idx"]
-    dm = raster.explode_values(raster.total_rows(fire), "dm", keys=["year", "month", "row_idx"])
-    shares = raster.explode_values(raster.share_rows(fire), "share", keys=["year", "month", "row_idx"])
-    both = (dm.select(*keys, "dm", F.lit(None).cast("double").alias("share"))
-            .unionByName(shares.select(*keys, F.lit(None).cast("double").alias("dm"), "share")))
-    cells = both.groupBy(*keys).agg(F.coalesce(F.sum("dm"), F.lit(0.0)).alias("dm"),
-                                    F.coalesce(F.sum("share"), F.lit(0.0)).alias("share_sum"))
-    bad = (((F.col("dm") != 0) & (F.abs(F.col("share_sum") - 1) > tolerance))
-           | ((F.col("dm") == 0) & (F.col("share_sum") != 0)))
-    return cells.where(bad).select(*keys, "dm", "share_sum")
+    keys = ["year", "month", "row_idx"]
+    rows = (raster.total_and_share_rows(read_table(spark, folder, FIRE_RASTER)).groupBy(*keys)
+            .agg(F.expr("collect_list(IF(fire_type IS NULL, values, NULL)) AS dms"),
+                 F.expr("collect_list(IF(fire_type IS NULL, NULL, values)) AS shares")))
+    added = ("aggregate({}, CAST(array() AS ARRAY<DOUBLE>),"
+             " (sum, v) -> zip_with(sum, v, (x, y) -> coalesce(x, 0D) + coalesce(CAST(y AS DOUBLE), 0D)))")
+    cells = (rows.selectExpr(*keys, f"{added.format('dms')} AS dm", f"{added.format('shares')} AS share_sum")
+             .selectExpr(*keys, "posexplode(arrays_zip(dm, share_sum)) AS (_pos, _c)")
+             .selectExpr(*keys, "CAST(_pos AS INT) AS col_idx", "coalesce(_c.dm, 0D) AS dm", "coalesce(_c.share_sum, 0D) AS share_sum"))
+    bad = f"(dm != 0 AND abs(share_sum - 1) > {tolerance!r}) OR (dm = 0 AND share_sum != 0)"
+    return cells.where(bad).select("year", "month", "row_idx", "col_idx", "dm", "share_sum")
 
 
 def fire_year_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per fire file: year, beta flag, months, datasets, grid rows, completeness.
-
-    Years given by several files are flagged with a warning.
-    """
+    """One row per fire file: year, beta flag, months, datasets, grid rows, completeness, and whether another file gives its year."""
     fire = read_table(spark, folder, FIRE_RASTER)
-    raster.fire_catalog(fire).warn_repeated_years()
     trip = fire.select("file_name", "dataset", "row_idx").distinct()
     month = F.when(F.col("dataset").rlike(r"^emissions/\d{2}/DM$"),
                    F.regexp_extract("dataset", presets.TOTAL_PATTERN, 1))
@@ -328,11 +386,13 @@ def fire_year_files(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("row_idx").alias("n_grid_rows"),
         F.count_distinct(month).alias("n_months"),
         F.count(F.lit(1)).alias("_pairs"))
+    year = year_from_file_name(F.col("file_name"))
     return per_file.select(
-        "file_name", year_from_file_name(F.col("file_name")).alias("year"),
+        "file_name", year.alias("year"),
         is_beta_file(F.col("file_name")).alias("beta"),
         F.col("n_months").cast("int"), F.col("n_datasets").cast("int"), F.col("n_grid_rows").cast("int"),
-        (F.col("_pairs") == F.col("n_datasets") * F.col("n_grid_rows")).alias("complete"))
+        (F.col("_pairs") == F.col("n_datasets") * F.col("n_grid_rows")).alias("complete"),
+        (F.count(F.lit(1)).over(Window.partitionBy(year)) > 1).alias("repeated_year"))
 
 
 def fire_raster_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,12 +502,16 @@ def unmasked_fire_mass(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def regrid_mass_balance(spark: SparkSession, folder: str) -> DataFrame:
-    """Dry matter mass on the source grid against mass after regridding, per year and fire type."""
+    """Dry matter mass on the source grid against mass after regridding, per year and fire type.
+
+    The source mass of a grid row is the product of two arrays, dry matter and cell areas.
+    """
     inputs = FireInputs.read(spark, folder)
     annual = annual_cells(inputs.fire)
-    areas = raster.cell_area_rows(inputs.fire)
-    source = (annual.join(areas, ["year", *CELL_KEYS], "left")
-              .groupBy("year", "fire_type").agg(F.sum(F.col("dm") * F.col("area_m2")).alias("source_kg")))
+    mass = "aggregate(zip_with(dm, areas, (d, a) -> coalesce(d * CAST(a AS DOUBLE), 0D)), 0D, (sum, v) -> sum + v)"
+    source = (raster.annual_dry_matter_rows(inputs.fire).where("exists(dm, d -> d != 0)")
+              .join(raster.cell_area_rows(inputs.fire), ["year", "row_idx"], "left")
+              .groupBy("year", "fire_type").agg(F.expr(f"coalesce(sum({mass}), 0D) AS source_kg")))
     target = (area_weighted(annual, grid_weights(inputs.fire, inputs.template))
               .groupBy("year", "fire_type").agg(F.sum("dm_kg").alias("target_kg")))
     out = source.join(target, ["year", "fire_type"], "left").fillna(0.0, ["target_kg"])
@@ -455,6 +519,24 @@ def regrid_mass_balance(spark: SparkSession, folder: str) -> DataFrame:
                       F.try_divide(F.col("target_kg"), F.col("source_kg")).alias("ratio"))
 
 
+def fire_carbon_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Carbon stored in the fire files against carbon derived from dry matter, per country and year."""
+    return carbon_balance(FireInputs.read(spark, folder))
+
+
+def gridded_fire_emissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly emissions of every gas on the target grid, by fire sector, written as a table and read back."""
+    path = f"{new_run_dir(spark, 'gridded-fires')}/emissions"
+    grid_table = gridded_emissions(FireInputs.read(spark, folder))
+    grid_table.write.partitionBy("year").parquet(path)
+    return spark.read.parquet(path).select(grid_table.columns)
+
+
+def fire_gridding_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares that spread a national fire total over target cells and calendar months."""
+    return gridding_patterns(FireInputs.read(spark, folder))
+
+
 def factor_table_long(spark: SparkSession, folder: str) -> DataFrame:
     """Emission factors (g per kg dry matter) per species and fire type."""
     return factor_table(read_table(spark, folder, FACTOR_LINES))

@@ -82,17 +82,16 @@ def sector_totals(raw: DataFrame, mapping: DataFrame, years: Iterable[int] | Non
     return explode_year_array(sums, keys, wanted, "_sums", "coalesce(_v, 0.0)")
 
 
-def release(raw: DataFrame, mapping: DataFrame, years: Iterable[int] | None = None,
-            merges: dict[str, Sequence[str]] = presets.COUNTRY_MERGES,
-            units: dict[str, str] = presets.INVENTORY_UNITS, with_world: bool = True) -> DataFrame:
-    """The national release in long form: ``gas, country, sector, unit, year, value``.
-
-    Plan: drop NULL units -> broadcast join to the mapping pairs -> relabel
-    merged countries -> one aggregate with one sum per year column (with
-    World as a second grouping set) -> unpivot the sums -> kt to Mt. Values
-    of all rows of a key add up; a year with no value gives 0. ``years``
-    limits the scan to some year columns; ``with_world=False`` leaves out
-    the World rows (and their grouping set).
+def release_series(raw: DataFrame, mapping: DataFrame, years: Iterable[int] | None = None,
+                   merges: dict[str, Sequence[str]] = presets.COUNTRY_MERGES,
+                   units: dict[str, str] = presets.INVENTORY_UNITS, with_world: bool = True) -> tuple[DataFrame, list[int]]:
+    """The national release with one row per series, and the years its arrays stand for.
+
+    Returns ``gas, country, sector, unit, values``. Plan: drop NULL units -> broadcast
+    join to the mapping pairs -> relabel merged countries -> one aggregate with one sum
+    per year column (with World as a second grouping set) -> kt to Mt. Values of all rows
+    of a key add up; a year with no value gives 0. ``years`` limits the scan to some year
+    columns; ``with_world=False`` leaves out the World rows (and their grouping set).
     """
     rows = raw.where(F.col("units").isNotNull()).withColumnRenamed("sector", "sector_59")
     joined = rows.join(sector_pairs(mapping), "sector_59")
@@ -107,10 +106,17 @@ def release(raw: DataFrame, mapping: DataFrame, years: Iterable[int] | None = No
                                .otherwise(F.col("country")))
     else:
         sums = joined.groupBy(*keys).agg(F.expr(sums_sql).alias("_sums"))
-    long = explode_year_array(sums, keys, wanted, "_sums", f"coalesce(_v, 0.0) * {KT_TO_MT}")
-    return long.select(
-        F.col("em").alias("gas"), "country", "sector",
-        lookup(F.col("em"), units).alias("unit"), "year", "value")
+    return sums.select(
+        F.col("em").alias("gas"), "country", "sector", lookup(F.col("em"), units).alias("unit"),
+        F.expr(f"transform(_sums, v -> coalesce(v, 0.0) * {KT_TO_MT})").alias("values")), wanted
+
+
+def release(raw: DataFrame, mapping: DataFrame, years: Iterable[int] | None = None,
+            merges: dict[str, Sequence[str]] = presets.COUNTRY_MERGES,
+            units: dict[str, str] = presets.INVENTORY_UNITS, with_world: bool = True) -> DataFrame:
+    """``release_series`` in long form: ``gas, country, sector, unit, year, value``."""
+    series, wanted = release_series(raw, mapping, years, merges, units, with_world)
+    return explode_year_array(series, ["gas", "country", "sector", "unit"], wanted, "values")
 
 
 def world_totals(raw: DataFrame, mapping: DataFrame, years: Iterable[int] | None = None,
@@ -322,7 +328,10 @@ def sector_mapping_audit(spark: SparkSession, folder: str) -> DataFrame:
     one row per sector (whether any of its rows lacks em, country or units),
     so the outer join runs on two small tables.
     """
-    raw, mapping = load_inventory(spark, folder)
+    return mapping_audit(*load_inventory(spark, folder))
+
+
+def mapping_audit(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     data = raw.groupBy("sector").agg(
         F.bool_or(F.col("em").isNull() | F.col("country").isNull() | F.col("units").isNull()).alias("has_null"))
     pairs = sector_pairs(mapping)
@@ -340,9 +349,12 @@ def inventory_unit_audit(spark: SparkSession, folder: str,
     The data pairs do not depend on the year, so they come from the mapped
     rows without unpivoting.
     """
-    raw, mapping = load_inventory(spark, folder)
+    return unit_audit(*load_inventory(spark, folder), wanted)
+
+
+def unit_audit(raw: DataFrame, mapping: DataFrame, wanted: dict[str, str] = presets.INVENTORY_UNITS) -> DataFrame:
     sources = sector_pairs(mapping).select(F.col("sector_59").alias("sector")).distinct()
     data = (raw.where(F.col("units").isNotNull()).join(sources, "sector", "left_semi")
             .select("em", per_year_unit(F.col("units")).alias("unit")))
-    want = spark.createDataFrame(sorted(wanted.items()), "em string, unit string")
+    want = raw.sparkSession.createDataFrame(sorted(wanted.items()), "em string, unit string")
     return label_diff(data, want, ["em", "unit"], ("data", "wanted"))

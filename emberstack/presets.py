@@ -79,6 +79,8 @@ TOTAL_PATTERN = r"^emissions/(\d{2})/([^/]+)$"
 SHARE_PATTERN = r"^emissions/(\d{2})/partitioning/(.+)_([^_]+)$"
 # The variable that is split by fire type and carried downstream.
 DRY_MATTER = "DM"
+# Carbon, both as a variable of the fire files and as a species of the factor table.
+CARBON = "C"
 
 # Labels of the fire history release.
 VARIABLE_TEMPLATE = "CMIP7 History|Emissions|{gas}|{sector}"

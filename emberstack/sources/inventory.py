@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberstack import presets
 from emberstack.functions.labels import year_of_label
+from emberstack.operators.dims import union_aligned
 
 KEY_COLUMNS = ("em", "country", "sector", "units")
 
@@ -52,12 +53,10 @@ def unpivot_years(df: DataFrame, dims: Sequence[str] = KEY_COLUMNS,
         "nanvl(_v, CAST(NULL AS DOUBLE)) AS value")
 
 
-def scan_wide_csv(spark: SparkSession, path: str, num_index: int = 4, prefix_len: int = 1,
-                  rename: dict[str, str] | None = None) -> DataFrame:
-    """Read one wide CSV: the first ``num_index`` columns are keys, the rest years.
+def read_wide_csv(spark: SparkSession, path: str, num_index: int = 4, prefix_len: int = 1) -> DataFrame:
+    """One wide CSV file: the first ``num_index`` columns are text keys, the rest year columns named ``X<year>``.
 
-    Year columns are labelled ``<prefix><year>``; ``prefix_len`` characters are
-    dropped (0 for plain years). Returns long rows ``keys..., year, value``.
+    In the file they are labelled ``<prefix><year>``; ``prefix_len`` characters are dropped (0 for plain years).
     """
     header = spark.read.option("header", True).csv(path).columns
     keys, labels = header[:num_index], header[num_index:]
@@ -70,11 +69,15 @@ def scan_wide_csv(spark: SparkSession, path: str, num_index: int = 4, prefix_len
         if not text.isdigit():
             raise ValueError(f"year column {label!r} of {path} is not a year")
         years[int(text)] = label
-    renamed = wide.toDF(*keys, *[f"{presets.INVENTORY_YEAR_PREFIX}{y}" for y in years])
-    long = unpivot_years(renamed, keys)
-    if rename:
-        long = long.withColumnsRenamed(rename)
-    return long
+    return wide.toDF(*keys, *[f"{presets.INVENTORY_YEAR_PREFIX}{y}" for y in years])
+
+
+def scan_wide_csv(spark: SparkSession, path: str, num_index: int = 4, prefix_len: int = 1,
+                  rename: dict[str, str] | None = None) -> DataFrame:
+    """``read_wide_csv`` as long rows ``keys..., year, value``."""
+    wide = read_wide_csv(spark, path, num_index, prefix_len)
+    long = unpivot_years(wide, wide.columns[:num_index])
+    return long.withColumnsRenamed(rename) if rename else long
 
 
 # File name of one gas of a published inventory release: gas, then release label.
@@ -85,19 +88,24 @@ def release_file_name(gas: str, release: str, template: str = RELEASE_FILE_TEMPL
     return template.format(gas=gas, release=release)
 
 
-def scan_release(spark: SparkSession, folder: str, gases: Sequence[str], release: str,
+def release_paths(folder: str, gases: Sequence[str], release: str, template: str = RELEASE_FILE_TEMPLATE) -> list[str]:
+    return [f"{folder.rstrip('/')}/{release_file_name(g, release, template)}" for g in gases]
+
+
+def read_release(spark: SparkSession, folder: str, gases: Sequence[str], release: str,
                  template: str = RELEASE_FILE_TEMPLATE) -> DataFrame:
-    """Stack the per-gas inventory CSV files of one release as long rows.
+    """Stack the per-gas inventory CSV files of one release, wide by year.
 
-    Each file is read with its own header, so that a year missing from one
-    file never shifts the values of another. A missing file is an error.
+    Each file is read with its own header, so that a year missing from one file
+    never shifts the values of another; it is NULL there. A missing file is an error.
     """
-    frames = [scan_wide_csv(spark, f"{folder.rstrip('/')}/{release_file_name(g, release, template)}")
-              for g in gases]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    return union_aligned([read_wide_csv(spark, path) for path in release_paths(folder, gases, release, template)])
+
+
+def scan_release(spark: SparkSession, folder: str, gases: Sequence[str], release: str,
+                 template: str = RELEASE_FILE_TEMPLATE) -> DataFrame:
+    """The files of ``read_release`` as long rows, each with its own years only."""
+    return union_aligned([scan_wide_csv(spark, path) for path in release_paths(folder, gases, release, template)])
 
 
 def selected_years(df: DataFrame, dims: Sequence[str], years: Iterable[int] | None = None,

@@ -8,14 +8,13 @@ element per grid column. These readers turn array rows into long cell rows
 from __future__ import annotations
 
 import re
-import warnings
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberstack import presets
-from emberstack.runtime import fail_if_sql
+from emberstack.runtime import fail_if_sql, hadoop_fs
 
 
 # ---------------------------------------------------------------------------
@@ -60,12 +59,6 @@ class FireCatalog:
             raise ValueError(f"several fire files give the same year: {repeated}")
         return self
 
-    def warn_repeated_years(self) -> "FireCatalog":
-        repeated = self.repeated_years()
-        if repeated:
-            warnings.warn(f"several fire files give the same year: {repeated}", stacklevel=2)
-        return self
-
     def release_by_year(self) -> dict[int, str]:
         return {f.year: f.release for f in self.files}
 
@@ -107,19 +100,21 @@ def _rx(pattern: str) -> str:
     return "'" + pattern.replace("\\", "\\\\") + "'"
 
 
-def scan_fire_files(spark, folder: str, glob: str = "*.parquet") -> DataFrame:
-    """Read yearly fire files exported one Parquet file each (array rows).
+def scan_fire_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly fire files in ``folder``, exported to Parquet as array rows: ``file_name, dataset, row_idx, values``.
 
-    The file name of every row comes from the file it was read from, so the
-    year is parsed from the file names as for a stacked table.
+    A yearly file is one Parquet file or a folder of part files. Its name, from which the
+    year is taken, is that of the entry in ``folder`` that a row was read from; an ending
+    ``.parquet`` counts as the extension unless the name has another one before it.
     """
-    rows = spark.read.option("pathGlobFilter", glob).parquet(folder)
-    return rows.selectExpr("_metadata.file_name AS file_name", "dataset", "row_idx", "values")
-
-
-def file_columns(df: DataFrame) -> DataFrame:
-    """Add ``year`` from the file name."""
-    return df.selectExpr("*", f"{YEAR_SQL} AS year")
+    fs, path = hadoop_fs(spark, folder)
+    depth = len(fs.makeQualified(path).toUri().getPath().rstrip("/").split("/"))
+    inside = "regexp_replace(_metadata.file_path, '^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?', '')"
+    entry = f"url_decode(replace(split({inside}, '/')[{depth}], '+', '%2B'))"
+    bare = f"regexp_replace({entry}, '[.]parquet$', '')"
+    name = f"IF({bare} RLIKE '[.][A-Za-z][A-Za-z0-9]*$', {bare}, concat({bare}, '.parquet'))"
+    rows = spark.read.option("recursiveFileLookup", True).parquet(folder)
+    return rows.selectExpr(f"{name} AS file_name", "dataset", "row_idx", "values")
 
 
 def total_rows(fire: DataFrame, var: str | None = presets.DRY_MATTER) -> DataFrame:
@@ -184,38 +179,38 @@ def raster_cells(fire: DataFrame) -> DataFrame:
         "nanvl(value, CAST(NULL AS DOUBLE)) AS value")
 
 
-def dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER, require_shares: bool = True) -> DataFrame:
+# Dry matter of one grid row and fire type from the arrays ``total`` and ``share``; missing cells count 0.
+PRODUCT_SQL = "zip_with(total, share, (t, s) -> nanvl(CAST(t AS DOUBLE) * CAST(s AS DOUBLE), 0D))"
+
+
+def dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER) -> DataFrame:
     """Monthly dry matter per fire type and source cell: total x fire-type share.
 
-    The total row and the share rows of one file, month and grid row are
-    paired as arrays and multiplied element by element before exploding, so
-    the join moves one row per grid row rather than one per cell. Shares are
-    used as given. A total row without any share rows fails the job, or,
-    with ``require_shares=False`` (rows still arriving), waits: it gives no
-    cells yet. Returns ``year, month, fire_type, row_idx, col_idx, dm`` where dm != 0.
+    The total row and the share rows of one file, month and grid row are read
+    in one scan, gathered as arrays and multiplied element by element before
+    exploding, so one row per grid row is moved rather than one per cell. Shares are
+    used as given. A total row without any share rows fails the job. Returns ``year, month, fire_type, row_idx, col_idx, dm`` where dm != 0.
     """
     keys = ["year", "month", "row_idx"]
-    totals = total_rows(fire, var).selectExpr(*keys, "values AS total")
-    shares = share_rows(fire, var).selectExpr(*keys, "fire_type", "values AS share")
-    paired = totals.join(shares, keys, "left" if require_shares else "inner")
-    product = "zip_with(total, share, (t, s) -> nanvl(CAST(t AS DOUBLE) * CAST(s AS DOUBLE), 0D))"
-    checked = fail_if_sql("share IS NULL", f"a month has {var} totals but no fire-type shares", product)
-    rows = paired.selectExpr(*keys, "fire_type", f"{checked} AS values")
+    grouped = total_and_share_rows(fire, var).groupBy(*keys).agg(
+        F.expr("first(IF(fire_type IS NULL, values, NULL), true) AS total"),
+        F.expr("collect_list(IF(fire_type IS NULL, NULL, named_struct('fire_type', fire_type, 'share', values))) AS shares"))
+    checked = fail_if_sql("total IS NOT NULL AND size(shares) = 0", f"a month has {var} totals but no fire-type shares", "shares")
+    paired = grouped.selectExpr(*keys, "total", f"inline({checked})").where("total IS NOT NULL")
+    rows = paired.selectExpr(*keys, "fire_type", f"{PRODUCT_SQL} AS values")
     return explode_values(rows, "dm", keys=[*keys, "fire_type"]).select(
         "year", "month", "fire_type", "row_idx", "col_idx", "dm")
 
 
-def annual_dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER,
-                            require_shares: bool = True) -> DataFrame:
-    """Annual dry matter per fire type and source cell, summed over the months of each file year.
+def annual_dry_matter_rows(fire: DataFrame, var: str = presets.DRY_MATTER) -> DataFrame:
+    """Annual dry matter per fire type and grid row, summed over the months of each file year.
 
     The total and share rows of one file and grid row (at most 12 months x
     7 datasets, whatever the data volume) are gathered by one shuffle on
     ``(year, row_idx)``; each month's total is multiplied by its shares and
     the months are added element by element inside that group, so the
     monthly cells are never shuffled. A month with a total but no shares
-    fails the job, or with ``require_shares=False`` is left out for now.
-    Returns ``year, fire_type, row_idx, col_idx, dm`` where dm != 0.
+    fails the job. Returns ``year, row_idx, fire_type, dm`` with one value per grid column.
     """
     grouped = (total_and_share_rows(fire, var).groupBy("year", "row_idx")
                .agg(F.expr("collect_list(named_struct('month', month, 'key', fire_type, 'v', values)) AS items")))
@@ -223,7 +218,7 @@ def annual_dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER,
         "year", "row_idx",
         "filter(items, i -> i.key IS NULL) AS dms", "filter(items, i -> i.key IS NOT NULL) AS shs")
     unpaired = "exists(dms, d -> NOT exists(shs, s -> s.month = d.month))"
-    check = fail_if_sql(unpaired, f"a month has {var} totals but no fire-type shares", "shs") if require_shares else "shs"
+    check = fail_if_sql(unpaired, f"a month has {var} totals but no fire-type shares", "shs")
     products = (
         "transform(shs, s -> named_struct('t', s.key, 'p', zip_with("
         "try_element_at(map_from_entries(transform(dms, d -> struct(d.month, d.v))), s.month), s.v,"
@@ -232,13 +227,51 @@ def annual_dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER,
     annual = (
         f"transform(array_distinct(transform(shs, s -> s.key)), t -> named_struct('fire_type', t, 'dm',"
         f" aggregate(filter(products, p -> p.t = t), CAST(NULL AS ARRAY<DOUBLE>), (acc, p) -> {add})))")
-    per_type = (parts.selectExpr("year", "row_idx", "dms", f"{check} AS shs")
-                .selectExpr("year", "row_idx", f"{products} AS products", "shs")
-                .selectExpr("year", "row_idx", f"inline({annual})"))
-    cells = per_type.selectExpr("year", "fire_type", "row_idx", "posexplode(dm) AS (_pos, _val)").where("_val != 0")
+    return (parts.selectExpr("year", "row_idx", "dms", f"{check} AS shs")
+            .selectExpr("year", "row_idx", f"{products} AS products", "shs")
+            .selectExpr("year", "row_idx", f"inline({annual})"))
+
+
+def annual_dry_matter_cells(fire: DataFrame, var: str = presets.DRY_MATTER) -> DataFrame:
+    """``annual_dry_matter_rows`` by source cell: ``year, fire_type, row_idx, col_idx, dm`` where dm != 0."""
+    cells = annual_dry_matter_rows(fire, var).selectExpr("year", "fire_type", "row_idx", "posexplode(dm) AS (_pos, _val)").where("_val != 0")
     return cells.selectExpr("year", "fire_type", "row_idx", "CAST(_pos AS INT) AS col_idx", "_val AS dm")
 
 
+def annual_carbon_cells(fire: DataFrame, carbon_per_kg: dict[str, float], carbon: str = presets.CARBON,
+                        var: str = presets.DRY_MATTER) -> DataFrame:
+    """Annual carbon per source cell in g per m2: as stored, and as dry matter times the carbon factor of its fire type.
+
+    All rows of one file and grid row are gathered by one shuffle, as in
+    ``annual_dry_matter_cells``, and both variables are added up over the months there.
+    Missing cells add nothing. Returns ``year, row_idx, col_idx, stored, derived`` where either is not 0.
+    """
+    total, share = _rx(presets.TOTAL_PATTERN), _rx(presets.SHARE_PATTERN)
+    rows = (fire.where("dataset LIKE 'emissions/%'")
+            .selectExpr(f"{YEAR_SQL} AS year", "CAST(split_part(dataset, '/', 2) AS INT) AS month",
+                        f"regexp_extract(dataset, {total}, 2) AS total", f"regexp_extract(dataset, {share}, 2) AS share",
+                        f"regexp_extract(dataset, {share}, 3) AS fire_type", "row_idx", "values")
+            .where(f"total IN ('{carbon}', '{var}') OR share = '{var}'"))
+    grouped = rows.groupBy("year", "row_idx").agg(
+        F.expr("collect_list(named_struct('month', month, 'total', total, 'key', fire_type, 'v', values)) AS items"))
+    parts = grouped.selectExpr(
+        "year", "row_idx", f"filter(items, i -> i.total = '{carbon}') AS carbons",
+        f"map_from_entries(transform(filter(items, i -> i.total = '{var}'), i -> struct(i.month, i.v))) AS dms",
+        "filter(items, i -> i.total = '') AS shs")
+    unpaired = "exists(map_keys(dms), m -> NOT exists(shs, s -> s.month = m))"
+    checked = fail_if_sql(unpaired, f"a month has {var} totals but no fire-type shares", "shs")
+    factors = "map(" + ", ".join(f"'{t}', {float(f)!r}D" for t, f in carbon_per_kg.items()) + ")"
+    stored = "transform(carbons, c -> transform(c.v, x -> nanvl(CAST(x AS DOUBLE), 0D)))"
+    derived = (f"transform({checked}, s -> zip_with(try_element_at(dms, s.month), s.v,"
+               f" (a, b) -> nanvl(CAST(a AS DOUBLE) * CAST(b AS DOUBLE), 0D) * element_at({factors}, s.key)))")
+    added = "aggregate({}, CAST(array() AS ARRAY<DOUBLE>), (sum, v) -> zip_with(sum, v, (x, y) -> coalesce(x, 0D) + coalesce(y, 0D)))"
+    sums = (parts.selectExpr("year", "row_idx", f"{stored} AS stored", f"{derived} AS derived")
+            .selectExpr("year", "row_idx", f"{added.format('stored')} AS stored", f"{added.format('derived')} AS derived"))
+    cells = sums.selectExpr("year", "row_idx", "posexplode(arrays_zip(stored, derived)) AS (_pos, _c)").selectExpr(
+        "year", "row_idx", "CAST(_pos AS INT) AS col_idx", "coalesce(_c.stored, 0D) AS stored", "coalesce(_c.derived, 0D) AS derived")
+    return cells.where("stored != 0 OR derived != 0")
+
+
 # ---------------------------------------------------------------------------
 # Axes, areas and masks
 
@@ -279,10 +312,8 @@ def axis(axes: DataFrame, name: str) -> DataFrame:
 
 
 def cell_area_rows(fire: DataFrame) -> DataFrame:
-    """Stored source cell areas of every file: ``year, row_idx, col_idx, area_m2``."""
-    rows = fire.where(f"dataset = '{presets.DATASET_CELL_AREA}'").selectExpr(
-        f"{YEAR_SQL} AS year", "row_idx", "values")
-    return explode_values(rows, "area_m2", keep_zero=True, keys=["year", "row_idx"])
+    """Stored source cell areas of every file, one array per grid row: ``year, row_idx, areas``."""
+    return fire.where(f"dataset = '{presets.DATASET_CELL_AREA}'").selectExpr(f"{YEAR_SQL} AS year", "row_idx", "values AS areas")
 
 
 def source_cell_area(fire: DataFrame, first_file_name: str) -> DataFrame:
@@ -302,11 +333,3 @@ def mask_weights(mask: DataFrame) -> DataFrame:
 def mask_countries(mask: DataFrame) -> DataFrame:
     """Every country that has a mask layer, with or without weight."""
     return mask.selectExpr("dataset AS country").distinct()
-
-
-__all__ = [
-    "FireCatalog", "FireFile", "fire_catalog", "file_columns", "total_rows", "share_rows",
-    "explode_values", "raster_cells", "dry_matter_cells", "source_axes", "target_axes", "axis",
-    "cell_area_rows", "source_cell_area", "mask_weights", "mask_countries",
-    "scan_fire_files",
-]

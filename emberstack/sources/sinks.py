@@ -7,23 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberstack.runtime import fail_if_sql
 
-def pivot_years(long: DataFrame, dims: Sequence[str], years: Sequence[int] | None = None,
-                check_unique: bool = True, fill: float | None = None) -> DataFrame:
-    """Long ``dims, year, value`` rows -> one row per key with a column per year.
 
-    A key with two values for one year is an error. ``years`` fixes the
-    columns (and saves the pass that finds them).
+def pivot_years(long: DataFrame, dims: Sequence[str], years: Sequence[int], fill: float | None = None) -> DataFrame:
+    """Long ``dims, year, value`` rows -> one row per key with a column for each of ``years``.
+
+    A key with two values for one year fails the job. The check sits in the aggregate
+    that gathers a key's years, so the input runs once.
     """
-    if check_unique:
-        dup = (long.groupBy(*dims, "year").count().where(F.col("count") > 1).limit(1).collect())
-        if dup:
-            raise ValueError(f"key given twice: {dup[0].asDict()}")
-    if years is None:
-        years = sorted(r.year for r in long.select("year").distinct().collect())
-    wide = long.groupBy(*dims).pivot("year", list(years)).agg(F.first("value"))
-    wide = wide.select(*dims, *[F.col(str(y)) for y in years])
-    return wide if fill is None else wide.fillna(fill, [str(y) for y in years])
+    cells = long.groupBy(*dims).agg(F.collect_list(F.struct("year", "value")).alias("_cells"))
+    checked = fail_if_sql("size(_cells) != size(array_distinct(_cells.year))", "a key is given twice for one year", "_cells")
+    by_year = cells.selectExpr(*[f"`{d}`" for d in dims], f"map_from_entries({checked}) AS _cells")
+    default = "NULL" if fill is None else repr(float(fill))
+    return by_year.selectExpr(*[f"`{d}`" for d in dims], *[f"coalesce(try_element_at(_cells, {y}), {default}) AS `{y}`" for y in years])
+
+
+def spread_series(series: DataFrame, dims: Sequence[str], years: Sequence[int], values: str = "values") -> DataFrame:
+    """Rows with an array of one value per year -> one row per key with a column for each year."""
+    return series.selectExpr(*[f"`{d}`" for d in dims], *[f"`{values}`[{k}] AS `{y}`" for k, y in enumerate(years)])
 
 
 def order_output(df: DataFrame, dims: Sequence[str], world_col: str | None = "country",
@@ -35,11 +37,9 @@ def order_output(df: DataFrame, dims: Sequence[str], world_col: str | None = "co
     return df.orderBy(*keys)
 
 
-def write_wide_csv(long: DataFrame, path: str, dims: Sequence[str],
-                   years: Sequence[int] | None = None, single_file: bool = False,
-                   fill: float | None = None) -> None:
-    """Write key columns then one column per year; missing values are empty unless ``fill`` is given."""
-    wide = order_output(pivot_years(long, dims, years, fill=fill), dims)
+def write_wide_csv(wide: DataFrame, path: str, dims: Sequence[str], single_file: bool = False) -> None:
+    """Write key columns and year columns in the order of the keys; missing values are empty. ``path`` must be new."""
+    ordered = order_output(wide, dims)
     if single_file:
-        wide = wide.coalesce(1)
-    wide.write.mode("overwrite").option("header", True).csv(path)
+        ordered = ordered.coalesce(1)
+    ordered.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)

@@ -11,6 +11,7 @@ GRID_TEMPLATE = "grid_template"
 COUNTRY_MASK = "country_mask"
 FACTOR_LINES = "factor_lines"
 VOC_SPECIES = "voc_species"
+DELIVERY_LINES = "delivery_lines"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -1,11 +1,14 @@
 """Country dry matter maintained while fire file rows arrive as a stream.
 
-A month's total and its fire-type shares, and the coordinate rows of a file,
-may arrive in different micro-batches. Each batch is therefore first staged
-(idempotently, by batch id) and then the file years it touched are
-recomputed from all staged rows of those years and written over their
-partitions of the result. Totals whose shares have not arrived yet wait for
-a later batch. When all rows are in, the result equals the batch job.
+A month's total and its fire-type shares may arrive in different micro-batches. A
+stream-stream join keeps both sides as state and gives each pair once, in the batch
+that completes it, so a batch works on its own rows only, however much has arrived
+before. Each batch appends what it adds: dry matter by source cell, and the axes and
+file names it has seen. It is written by batch id, so that a batch which runs again
+after a restart replaces its own part.
+
+The result adds up all parts and applies the country weights. When all rows are in,
+it equals the batch job, whatever the order and the batches were.
 """
 
 from __future__ import annotations
@@ -14,58 +17,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from emberstack import presets
 from emberstack.plans import fire as fire_plan
-from emberstack.plans.incremental import upsert_partitions
 from emberstack.runtime import new_run_dir, path_exists
 from emberstack.sources import raster
 from emberstack.sources.tables import COUNTRY_MASK, FIRE_RASTER, GRID_TEMPLATE, read_table, stream_table
 
 COLUMNS = ["country", "fire_type", "year", "dm_kg"]
+PARTS = {"cells": "year int, fire_type string, row_idx int, col_idx int, dm double",
+         "axes": "dataset string, row_idx int, values array<double>", "files": "file_name string"}
 
 
-def recompute_years(spark: SparkSession, staged: DataFrame, years: list[int], template: DataFrame,
-                    mask: DataFrame, listing: raster.FireCatalog | None = None) -> DataFrame:
-    """Country dry matter of ``years`` from every staged row of those years."""
-    rows = staged.where(F.expr(raster.YEAR_SQL).isin(years))
-    weights = fire_plan.source_weights(staged, template, mask)
-    listing = listing or raster.fire_catalog(staged)
-    catalog = raster.FireCatalog([f for f in listing.files if f.year in set(years)])
-    annual = raster.annual_dry_matter_cells(rows, require_shares=False)
-    return fire_plan.completed_country_totals(annual, weights, fire_plan.country_domain(mask, catalog),
-                                              ["country", "fire_type", "year"]).select(*COLUMNS)
+def paired_rows(rows: DataFrame) -> DataFrame:
+    """Dry matter of each month, fire type and grid row whose total and share have both arrived, besides axes and file names.
 
+    Returns ``dataset`` (``cells``, ``lat``, ``lon`` or ``file``), ``file_name, year, fire_type, row_idx, values``.
+    """
+    keys = ["year", "month", "row_idx"]
+    totals = raster.total_rows(rows).selectExpr(*keys, "values AS total")
+    shares = raster.share_rows(rows).selectExpr(*keys, "fire_type", "values AS share")
+    cells = totals.join(shares, keys).selectExpr(
+        "'cells' AS dataset", "'' AS file_name", "year", "fire_type", "row_idx", f"{raster.PRODUCT_SQL} AS values")
+    nowhere = ["0 AS year", "'' AS fire_type"]
+    # A row of latitudes repeats one value, and all rows of longitudes are alike.
+    lat = rows.where(f"dataset = '{presets.DATASET_LAT}'").selectExpr(
+        "dataset", "'' AS file_name", *nowhere, "row_idx", "array(CAST(values[0] AS DOUBLE)) AS values")
+    lon = rows.where(f"dataset = '{presets.DATASET_LON}'").selectExpr(
+        "dataset", "'' AS file_name", *nowhere, "0 AS row_idx", "CAST(values AS ARRAY<DOUBLE>) AS values")
+    files = rows.selectExpr("'file' AS dataset", "file_name", *nowhere, "0 AS row_idx", "CAST(array() AS ARRAY<DOUBLE>) AS values")
+    return cells.unionByName(lat).unionByName(lon).unionByName(files)
 
-def start_fire_stream(spark: SparkSession, rows: DataFrame, template: DataFrame, mask: DataFrame,
-                      out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    staging = f"{out_dir}/staged"
-    result = f"{out_dir}/result"
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staging}/batch={batch_id:012d}")
-        touched = sorted(r.year for r in batch.select(F.expr(raster.YEAR_SQL).alias("year")).distinct().collect())
-        if not touched:
-            return
-        staged = spark.read.parquet(staging).drop("batch")
-        listing = raster.fire_catalog(staged).require_unique_years()
-        upsert_partitions(recompute_years(spark, staged, touched, template, mask, listing), result, "year")
+def write_parts(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Write what one batch of ``paired_rows`` adds."""
+    batch = batch.persist()
+    cells = raster.explode_values(batch.where("dataset = 'cells'"), "dm", keys=["year", "fire_type", "row_idx"])
+    parts = {"cells": cells.groupBy("year", "fire_type", "row_idx", "col_idx").agg(F.sum("dm").alias("dm")),
+             "axes": batch.where("dataset IN ('lat', 'lon')").select("dataset", "row_idx", "values").distinct(),
+             "files": batch.where("dataset = 'file'").select("file_name").distinct()}
+    for name, part in parts.items():
+        part.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id:012d}")
+    batch.unpersist()
 
-    writer = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(on_batch)
+
+def start_fire_stream(rows: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the parts under ``out_dir`` up to date with the streaming fire ``rows``."""
+    writer = (paired_rows(rows).writeStream.option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda batch, batch_id: write_parts(batch, batch_id, out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = f"{out_dir}/result"
-    if not path_exists(spark, path):
+def read_result(spark: SparkSession, out_dir: str, template: DataFrame, mask: DataFrame) -> DataFrame:
+    """Country dry matter of all rows that have arrived: ``country, fire_type, year, dm_kg``, 0 where nothing burned."""
+    if not path_exists(spark, f"{out_dir}/files"):
         return spark.createDataFrame([], "country string, fire_type string, year int, dm_kg double")
-    return spark.read.parquet(path).select(*COLUMNS)
+    cells, axes, files = (spark.read.schema(schema).parquet(f"{out_dir}/{name}/batch=*") for name, schema in PARTS.items())
+    catalog = raster.fire_catalog(files.selectExpr("file_name", "'' AS dataset")).require_unique_years()
+    return fire_plan.completed_country_totals(cells, fire_plan.source_weights(axes, template, mask), fire_plan.country_domain(mask, catalog),
+                                              ["country", "fire_type", "year"]).select(*COLUMNS)
 
 
 def fire_raster_stream_annual(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the fire table into a fresh run folder and return the maintained country dry matter."""
-    rows = stream_table(spark, folder, FIRE_RASTER, max_files_per_trigger)
     run = new_run_dir(spark, "fire-stream")
-    query = start_fire_stream(spark, rows, read_table(spark, folder, GRID_TEMPLATE),
-                              read_table(spark, folder, COUNTRY_MASK), f"{run}/out", f"{run}/checkpoint")
-    query.awaitTermination()
-    return read_result(spark, f"{run}/out")
+    start_fire_stream(stream_table(spark, folder, FIRE_RASTER, max_files_per_trigger), f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return read_result(spark, f"{run}/out", read_table(spark, folder, GRID_TEMPLATE), read_table(spark, folder, COUNTRY_MASK))

@@ -123,8 +123,7 @@ def test_fire_stream_restart_matches_batch_with_split_months(spark, sf_small, sc
 
     def run():
         rows = spark.readStream.schema(inputs.fire.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-        fire_stream.start_fire_stream(spark, rows, inputs.template, inputs.mask, f"{scratch}/out",
-                                      f"{scratch}/ck").awaitTermination()
+        fire_stream.start_fire_stream(rows, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
 
     for f in files[:2]:
         os.link(f"{scratch}/all/{f}", f"{landing}/{f}")
@@ -132,7 +131,7 @@ def test_fire_stream_restart_matches_batch_with_split_months(spark, sf_small, sc
     for f in files[2:]:
         os.link(f"{scratch}/all/{f}", f"{landing}/{f}")
     run()
-    got = fire_stream.read_result(spark, f"{scratch}/out").toPandas()
+    got = fire_stream.read_result(spark, f"{scratch}/out", inputs.template, inputs.mask).toPandas()
     expected = fire.country_dm(inputs).toPandas()
     assert_same_rows(got, expected, rel=1e-9, abs_tol=1e-6)
 
@@ -147,8 +146,8 @@ def test_release_from_per_gas_csv_files(spark, scratch):
         out.write("em,country,sector,units,X2001\nN2O,usa,road,ktN2O,30\n")
     spark.createDataFrame([("power", "Energy"), ("road", "Transport")],
                           "sectors_59_2024 string, harmonization_sectors string").write.parquet(f"{scratch}/map")
-    path = publish.publish_national_release_from_csv(spark, folder, ["CO2", "N2O"], "1", f"{scratch}/map", scratch)
-    written = _wide_to_long(path, ["gas", "country", "sector", "unit"])
+    out = publish.publish_national_release_from_csv(spark, folder, ["CO2", "N2O"], "1", f"{scratch}/map", scratch)
+    written = _wide_to_long(out.release, ["gas", "country", "sector", "unit"])
     got = {(r.gas, r.country, r.year): r.value for r in written.itertuples()}
     assert got[("CO2", "isr_pse", 2000)] == pytest.approx(1.1)
     assert got[("CO2", "World", 2001)] == pytest.approx(1.3)

@@ -46,8 +46,8 @@ def test_pivot_undoes_unpivot(spark):
     back = sinks.pivot_years(long, ["em", "country", "sector", "units"], [1990, 1991]).orderBy("em").collect()
     assert [(r.em, r["1990"], r["1991"]) for r in back] == [("BC", None, 2.0), ("CO2", 1.0, None)]
     dup = long.unionByName(long)
-    with pytest.raises(ValueError, match="twice"):
-        sinks.pivot_years(dup, ["em", "country", "sector", "units"], [1990, 1991])
+    with pytest.raises(PySparkException, match="twice"):
+        sinks.pivot_years(dup, ["em", "country", "sector", "units"], [1990, 1991]).collect()
 
 
 def test_unit_conversion_round_trips_and_rejects_unknown(spark):

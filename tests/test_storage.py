@@ -6,7 +6,6 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
-import pytest
 
 from emberstack.operators import dims, grid
 from emberstack.plans import combined, fire, incremental, inventory
@@ -37,16 +36,17 @@ def test_inventory_stream_reads_a_folder_table(spark, sf_small, scratch):
 def test_fire_stream_reads_a_folder_table(spark, sf_small, scratch):
     folder = _as_folders(sf_small, scratch, "fire_raster")
     expected = fire.country_dry_matter(spark, sf_small).toPandas()
-    got = fire_stream.fire_raster_stream_annual(spark, folder).toPandas()
-    assert len(got) == len(expected) > 0
-    assert got.dm_kg.sum() == pytest.approx(expected.dm_kg.sum())
+    assert len(expected) > 0
+    assert_same_rows(fire_stream.fire_raster_stream_annual(spark, folder).toPandas(), expected, rel=1e-9, abs_tol=1e-6)
 
 
 def test_year_restart_survives_a_stop_between_shared_parts(spark, sf_small, scratch):
     inputs = fire.FireInputs.read(spark, sf_small)
     fire.source_weights(inputs.fire, inputs.template, inputs.mask).write.parquet(f"{scratch}/_shared/weights")
     incremental.fire_kt_by_year(spark, inputs, scratch, stop_after=1)
-    assert incremental.read_finished(spark, scratch, incremental.KT_SCHEMA).count() > 0
+    got = incremental.read_finished(spark, scratch, incremental.KT_SCHEMA).toPandas()
+    expected = fire.emissions_kt(inputs).where(f"year = {got.year.iloc[0]}").toPandas()
+    assert_same_rows(got, expected)
 
 
 def test_neighbours_are_found_by_coordinate(spark):
