@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 from emberstack.llm.tables import read, saved
 
 WINDOW = 13
-#: Up to so many windows the set is broadcast (a few hundred bytes each); a larger one is joined by a shuffle.
-BROADCAST_WINDOWS = 200_000
-#: Hits of up to so many documents (some kilobytes each) are sent to the documents; of more, both sides are shuffled.
-BROADCAST_HITS = 10_000
+#: A table of windows or hits is sent to all tasks up to so many bytes; a larger one is joined by a shuffle.
+BROADCAST_BYTES = 32 << 20
 #: What parts words: all of ASCII but letters and digits.
 _GAP = r"[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 #: Words with A-Z in lower case. split() passes over a text once; regexp_extract_all() copies it for every match.
@@ -41,6 +39,17 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
             .groupBy("length", "phrase").agg(F.collect_set("item_id").alias("items")))
 
 
+def _phrase_bytes(phrase: str, items: str) -> str:
+    """SQL for the memory that a window takes: its words and items, each with its length and place."""
+    return f"64 + aggregate(concat({phrase}, {items}), 0L, (sum, w) -> sum + octet_length(w) + 16)"
+
+
+def _sent_if_small(table: DataFrame, bytes_of_row: str) -> DataFrame:
+    """``table`` marked for broadcast if all its rows together are small enough; every row is measured."""
+    size = table.agg(F.sum(F.expr(bytes_of_row))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Which words of each document lie inside a benchmark window.
 
@@ -64,15 +73,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         lookup = (windows.where(f"(length + 1) div 2 = {blocks}")
                   .select("*", F.explode(F.expr(f"sequence(0, length - {blocks})")).alias("offset"))
                   .selectExpr(f"xxhash64(slice(phrase, offset + 1, {blocks})) AS hash", "offset", "length", "phrase", "items"))
-        if sum(sizes.values()) <= BROADCAST_WINDOWS:
-            lookup = F.broadcast(lookup)
+        lookup = _sent_if_small(lookup, _phrase_bytes("phrase", "items"))
         found = scanned.join(lookup, "hash").selectExpr("doc_id", f"{blocks} * block - offset AS pos", "length", "phrase", "items").where("pos >= 0")
         hits = found if hits is None else hits.union(found)
     if hits is None:
         return docs.selectExpr("doc_id", "row", f"size({_WORDS}) AS n_words", "CAST(NULL AS array<int>) AS hit_words", "CAST(array() AS array<string>) AS items")
     hits = saved(hits.groupBy("doc_id").agg(F.collect_set(F.struct("pos", "length", "phrase", "items")).alias("hits")), "hits")
-    if hits.count() <= BROADCAST_HITS:
-        hits = F.broadcast(hits)
+    hits = _sent_if_small(hits, f"aggregate(hits, 0L, (sum, h) -> sum + {_phrase_bytes('h.phrase', 'h.items')})")
     return (docs.alias("d").join(hits.alias("h"), F.expr("d.doc_id <=> h.doc_id"), "left")
             .selectExpr("d.doc_id", "row", f"{_WORDS} AS words", "hits")
             .selectExpr("doc_id", "row", "size(words) AS n_words", "filter(hits, h -> slice(words, h.pos + 1, h.length) = h.phrase) AS hits")

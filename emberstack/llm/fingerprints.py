@@ -3,7 +3,9 @@
 Every run of ``GRAM`` words is hashed. Of every ``WINDOW`` neighbouring hashes the
 smallest is kept, the rightmost among equals, with its position. Two texts that
 share a run of ``GRAM + WINDOW - 1`` words therefore share a kept hash, whatever
-stands around it. Runs without spaces are cut into words of ``LONGEST`` characters.
+stands around it. Past ``LONGEST`` characters without a space, a word also ends after
+every character that is not a consonant of ASCII. Such cuts depend on the text around
+them and not on where it begins, so an added character changes only what is near it.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from emberstack.llm.tables import read
 GRAM = 4
 WINDOW = 8
 LONGEST = 24
-_GAP = r"[\\x20\\x09-\\x0D]+|(?<=\\G.{" + str(LONGEST) + "})"
+_GAP = r"[\\x20\\x09-\\x0D]+|(?<=[^\\x20\\x09-\\x0D]{" + str(LONGEST - 1) + r"}[^\\x20\\x09-\\x0Db-df-hj-np-tv-zB-DF-HJ-NP-TV-Z])"
 
 
 def with_marks(df: DataFrame, text: str, into: str) -> DataFrame:
@@ -76,18 +78,20 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     the beginning of the next document, by ascending id; the first follows the
     last. ``docs`` needs ``doc_id`` (a whole number) and ``text``. Null texts are
     empty; rows without an id come first; rows that share an id follow each other
-    by text.
+    by text. ``marks`` holds every kept hash of the text with its position, in runs of words from 0.
     """
     rows, window = _with_neighbours(docs.selectExpr("doc_id", "coalesce(CAST(text AS string), '') AS text"))
     rows = rows.selectExpr("*", f"coalesce(lead(text) OVER {window}, text) AS next_text", "CAST(char_length(text) AS long) AS n_chars")
     rows = rows.withColumn("edited", F.expr("concat(left(text, CAST(n_chars - n_chars div 4 AS int)), left(next_text, CAST(n_chars div 4 AS int)))"))
     rows = with_marks(with_marks(rows, "text", "marks"), "edited", "edited_marks")
     rows = rows.selectExpr("part", "turn", "guest", "doc_id", "text", "n_chars", "sha2(edited, 256) AS edited_sha256",
+                           "transform(marks, m -> int(2147483647L - (m & 2147483647L))) AS positions", f"{hashes('marks')} AS marks",
                            f"array_distinct({hashes('marks')}) AS own", f"array_distinct({hashes('edited_marks')}) AS other")
     rows = rows.selectExpr("*", f"coalesce(lead(own) OVER {window}, own) AS following").where("NOT guest")
     as_text = "array_join(transform({}, h -> hex(h)), '.')"
     return rows.selectExpr("doc_id", "n_chars", "edited_sha256", f"{as_text.format('own')} AS fingerprint", f"{as_text.format('other')} AS edited_fingerprint",
-                           f"{likeness('own', 'other')} AS near_edited", f"{likeness('own', 'following')} AS near_next")
+                           f"{likeness('own', 'other')} AS near_edited", f"{likeness('own', 'following')} AS near_next",
+                           "arrays_zip(marks, positions) AS marks")
 
 
 def fingerprints_query(spark: SparkSession, folder: str) -> DataFrame:

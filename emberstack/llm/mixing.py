@@ -19,6 +19,8 @@ from emberstack.llm.tables import read, saved
 BLOCK = 32
 #: Words of one shard, about: its documents are ordered together in one task.
 SHARD_WORDS = 2_000_000
+#: Rows of a source that one shard holds at most on average, however short they are.
+SHARD_ROWS = 100_000
 MAX_REPEATS = 3
 SEED = 20240607
 
@@ -88,12 +90,12 @@ def mix(docs: DataFrame, weight: Column | None = None) -> DataFrame:
     """
     sizes = saved(docs.selectExpr("doc_id", "CAST(source AS string) AS source", f"CAST({WORD_COUNT} AS long) AS size")
                   .withColumn("place", F.xxhash64("doc_id", "size", F.lit(SEED))), "sizes")
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).toPandas()
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows")).toPandas()
     sources = sources.sort_values("source", key=lambda s: s.map(lambda v: (v is None, (v or "").encode())), ignore_index=True)
     size = sources["source_size"].to_numpy(np.int64)
     sources["target"] = capped_targets(np.arange(len(size)) % 3 + 1, float(size.sum()), MAX_REPEATS * size)
     sources["blocks"] = highest_quotients(sources["target"], round(size.sum() / BLOCK), -(-MAX_REPEATS * size // BLOCK))
-    sources["shards"] = -(-size // SHARD_WORDS).clip(1)
+    sources["shards"] = np.maximum(-(-size // SHARD_WORDS), -(-sources.pop("rows") // SHARD_ROWS)).clip(1)
     # One row per source, as the grouping above shows.
     catalogue = F.broadcast(sizes.sparkSession.createDataFrame(
         sources.astype(object).where(sources.notna(), None), "source string, source_size long, target double, blocks long, shards long"))

@@ -24,6 +24,8 @@ from emberstack.llm.tables import read, saved
 from emberstack.llm.words import WordScanner, grams, mix
 
 SHINGLE_WORDS = 5
+#: Sizes of sets that meet in one class differ by this factor at most.
+SIZE_STEP = 1.05
 COORDINATES = 128
 BANDS = 32
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, 2 * COORDINATES, dtype=np.uint64)
@@ -135,10 +137,17 @@ def _possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
                .agg(F.array_sort(F.collect_list(F.struct(F.expr("coalesce(documents, 1) AS documents"), "shingle"))).alias("items")))
     first = (ordered.selectExpr("id", "component_id", "n", f"posexplode(slice(items, 1, n - ({percent} * n + 99) div 100 + 1)) AS (pos, item)")
              .where("item.documents > 1").selectExpr("id", "component_id", "n", "pos", "item.shingle AS shingle"))
-    return (first.alias("x").join(first.alias("y"), "shingle")
-            .where(f"x.id < y.id AND x.component_id <> y.component_id "
+    # The smaller set of a pair looks for larger ones class by class, and only where enough of it is left for a set of
+    # that class. A shingle that all share comes too late in the order to be looked for, so its sets never meet.
+    size_class = lambda n: f"int(floor(ln({n}) / ln({SIZE_STEP})))"
+    least = f"greatest(n, {SIZE_STEP - 1e-9} * pow({SIZE_STEP}, size - 1))"
+    looking = (first.selectExpr("*", f"explode(sequence({size_class('n')}, {size_class(f'n * 100.001 / {percent}')})) AS size")
+               .where(f"{100 + percent} * (n - pos) >= {percent} * (n + {least}) - 0.001"))
+    found = first.selectExpr("*", f"{size_class('n')} AS size")
+    return (looking.alias("x").join(found.alias("y"), ["shingle", "size"])
+            .where(f"(x.n < y.n OR x.n = y.n AND x.id < y.id) AND x.component_id <> y.component_id "
                    f"AND {100 + percent} * least(x.n - x.pos, y.n - y.pos) >= {percent} * (x.n + y.n)")
-            .selectExpr("x.id AS a", "y.id AS b").distinct())
+            .selectExpr("least(x.id, y.id) AS a", "greatest(x.id, y.id) AS b").distinct())
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberstack.llm.files import read_whole, write_new
+from emberstack.llm.files import checked_folder, one_task_each, read_whole, write_new
 from emberstack.llm.tables import read, saved
 from emberstack.runtime import new_run_dir
 
@@ -181,6 +181,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END
     result, one row per file: ``name``, ``start`` (tokens in all files before) and
     ``n_tokens``.
     """
+    folder = checked_folder(folder)
     ordered = (docs.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS long) AS doc_id", "coalesce(CAST(text AS string), '') AS text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
     files = saved(ordered.mapInArrow(_write_batches(tokenizer, folder, end_id), "task long, number long, name string, n_tokens long"), "token-files")
@@ -200,7 +201,7 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def token_checksums(files: DataFrame) -> DataFrame:
     """Per document of token files: ``doc_id``, ``start``, ``n_tokens`` and the checksum of its ids."""
-    return (files.select("name", "start").repartition(F.col("name"))
+    return (one_task_each(files.select("name", "start"))
             .mapInArrow(_read_batches, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 

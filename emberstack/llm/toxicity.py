@@ -4,8 +4,8 @@ Many weak voters look at a sample of documents: lists of words and word
 beginnings that are more common in toxic texts, a short list of known insults, and
 patterns such as shouting. A generative label model estimates how often each
 voter fires in either class and how voters depend on each other, and turns votes
-into the posterior probability that a document is toxic. A linear classifier
-learns these posteriors from term densities, and scores every document.
+and given labels into the posterior probability that a document is toxic. A linear
+classifier learns these posteriors from term densities, and scores every document.
 """
 
 from __future__ import annotations
@@ -28,7 +28,10 @@ INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "worthless", "p
 BEGINNINGS = (0, 4, 5, 6, 7, 8)
 TERMS = 512
 TOXIC_WEIGHT = 3
-TERM_LISTS = 32
+#: Terms in one word list of the voters.
+LIST_TERMS = 32
+#: How often a given label is right.
+LABEL_ACCURACY = 0.98
 SAMPLE_PER_CLASS = 4000
 #: Letters and every byte outside ASCII; punctuation, digits and space part the words.
 LETTERS = np.array([65 <= b <= 90 or 97 <= b <= 122 or b >= 128 for b in range(256)])
@@ -125,16 +128,35 @@ def _sample_features(table: TermTable):
     return run
 
 
+def fit_linear(x: np.ndarray, target: np.ndarray, weight: np.ndarray, penalty: float = 0.1, steps: int = 12) -> np.ndarray:
+    """Logistic regression on soft targets by Newton steps; the last weight is the intercept."""
+    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
+    beta, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
+    ridge[-1] = 1e-6
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
+        slope = x.T @ (weight * (p - target)) + ridge * beta
+        bend = (x * (weight * np.maximum(p * (1 - p), 1e-4))[:, None].astype(x.dtype)).T @ x + np.diag(ridge)
+        step = np.linalg.solve(bend, slope)
+        beta -= step * min(1.0, 5 / max(1e-9, np.abs(step).max()))
+        if np.abs(step).max() < 1e-4:
+            break
+    return beta
+
+
 def label_model(votes: np.ndarray, known: np.ndarray, weight: np.ndarray, passes: int = 10) -> np.ndarray:
-    """Posterior probability of class 1 from weak votes.
+    """Posterior probability of class 1 of every row, from its weak votes and its given label.
 
     Each class has a mean for every voter (its accuracy) and both share one
     covariance (the voters' dependence), so that voters who repeat each other
-    don't count twice. ``known`` holds 0 or 1 where the class is known, else
-    -1; known rows keep their class and the others are estimated in turns.
+    don't count twice. A given label (``known`` is 0 or 1, else -1) is one more
+    voter, right in ``LABEL_ACCURACY`` of all cases: clear votes outweigh a wrong
+    one. Means and posteriors are estimated in turns, and the votes' odds are set
+    to agree with the given labels on average.
     """
-    posterior = np.where(known >= 0, known, 0.5).astype(float)
     seen = known >= 0
+    given = np.where(seen, np.where(known == 1, 1, -1) * np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY)), 0)
+    posterior = np.where(seen, known, 0.5).astype(float)
     for step in range(passes):
         use = weight * (seen if step == 0 else 1)
         high, low = use * posterior, use * (1 - posterior)
@@ -144,26 +166,22 @@ def label_model(votes: np.ndarray, known: np.ndarray, weight: np.ndarray, passes
         a, b = votes - mean_1, votes - mean_0
         spread = ((a * high[:, None]).T @ a + (b * low[:, None]).T @ b) / use.sum()
         spread += np.eye(votes.shape[1]) * (0.01 + 0.05 * np.trace(spread) / votes.shape[1])
-        pull = np.linalg.solve(spread, mean_1 - mean_0)
-        odds = (votes - (mean_1 + mean_0) / 2) @ pull + np.log(high.sum() / low.sum())
-        posterior = np.where(seen, posterior, 1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+        evidence = (votes - (mean_1 + mean_0) / 2) @ np.linalg.solve(spread, mean_1 - mean_0)
+        slope, base = fit_linear(evidence[seen, None], known[seen].astype(float), weight[seen], 1e-3, 30)
+        posterior = 1 / (1 + np.exp(-np.clip(slope * evidence + base + given, -30, 30)))
     return posterior
 
 
-def fit_linear(x: np.ndarray, target: np.ndarray, weight: np.ndarray, penalty: float = 0.1, steps: int = 12) -> np.ndarray:
-    """Logistic regression on soft targets by Newton steps; the last weight is the intercept."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    beta, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
-    ridge[-1] = 1e-6
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = x.T @ (weight * (p - target)) + ridge * beta
-        bend = (x * (weight * np.maximum(p * (1 - p), 1e-4))[:, None].astype(x.dtype)).T @ x + np.diag(ridge)
-        step = np.linalg.solve(bend, slope)
-        beta -= step * min(1.0, 5 / max(1e-9, np.abs(step).max()))
-        if np.abs(step).max() < 1e-4:
-            break
-    return beta
+def term_voters(found: np.ndarray, known: np.ndarray) -> list[np.ndarray]:
+    """Votes of word lists: terms of like strength form a list, which votes if a text holds one of them, and again if two.
+
+    ``found`` says which row holds which term. A term is strong if far more of the
+    known toxic rows hold it than of the known clean ones.
+    """
+    strength = found[known == 1].mean(0) / (found[known == 0].mean(0) + 1e-3)
+    order = np.argsort(-strength, kind="stable")
+    counts = [found[:, order[k:k + LIST_TERMS]].sum(1) for k in range(0, len(order), LIST_TERMS)]
+    return [count >= least for count in counts for least in (1, 2)]
 
 
 class ToxicityModel(NamedTuple):
@@ -202,12 +220,10 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, usable: Column, per_clas
         weights = np.append(np.where(np.isin(table.terms, known), 3.0, 0.0), [0, 0, 0, -2.0])
         return ToxicityModel(table.terms, weights)
     x = np.frombuffer(b"".join(rows.features), np.float32).reshape(len(rows), -1)
-    place = np.searchsorted(table.terms, ranked)
-    lists = [x[:, place[k::TERM_LISTS]].max(axis=1) > 0 for k in range(min(TERM_LISTS, len(place)))]
-    lists.append(x[:, np.searchsorted(table.terms, known)].max(axis=1) > 0)
-    lists += [x[:, -3] > 0.3, x[:, -2] > 0.01, x[:, -1] > 0.01]
+    voters = [*term_voters(x[:, :-3] > 0, rows.label.to_numpy()), x[:, np.searchsorted(table.terms, known)].max(axis=1) > 0,
+              x[:, -3] > 0.3, x[:, -2] > 0.01, x[:, -1] > 0.01]
     weight = rows.weight.to_numpy()
-    posterior = label_model(np.column_stack(lists).astype(float), rows.label.to_numpy(), weight)
+    posterior = label_model(np.column_stack(voters).astype(float), rows.label.to_numpy(), weight)
     # A missed toxic text costs as much as TOXIC_WEIGHT flagged clean ones.
     return ToxicityModel(table.terms, fit_linear(x, posterior, weight * (1 + (TOXIC_WEIGHT - 1) * posterior)))
 

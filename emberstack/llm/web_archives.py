@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberstack.llm.files import read_range, read_whole, write_new
+from emberstack.llm.files import checked_folder, one_task_each, read_range, read_whole, write_new
 from emberstack.llm.tables import read, saved
 from emberstack.runtime import new_run_dir
 
@@ -140,6 +140,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
     could name them. Index columns: ``page_id``, ``name``, ``frame``, ``offset``
     (within the decompressed frame) and ``size``.
     """
+    folder = checked_folder(folder)
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = (pages.where("page_id IS NOT NULL").selectExpr(
         "CAST(page_id AS long) AS page_id", "CAST(url AS string) AS url", "CAST(coalesce(CAST(html AS string), '') AS binary) AS html"))
@@ -168,7 +169,7 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def read_archives(index: DataFrame) -> DataFrame:
     """All records of the bundles that an index names, without their payloads."""
-    return (index.select("name").distinct()
+    return (one_task_each(index.select("name").distinct())
             .mapInArrow(_read_batches, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"))
 
 
