@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emberstack.llm.tables import read, saved
 
 WINDOW = 13
-#: A table of windows or hits is sent to all tasks up to so many bytes; a larger one is joined by a shuffle.
+#: Benchmark windows are sent to all tasks up to so many bytes; a larger table is joined by a shuffle.
 BROADCAST_BYTES = 32 << 20
 #: What parts words: all of ASCII but letters and digits.
 _GAP = r"[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
@@ -79,7 +79,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     if hits is None:
         return docs.selectExpr("doc_id", "row", f"size({_WORDS}) AS n_words", "CAST(NULL AS array<int>) AS hit_words", "CAST(array() AS array<string>) AS items")
     hits = saved(hits.groupBy("doc_id").agg(F.collect_set(F.struct("pos", "length", "phrase", "items")).alias("hits")), "hits")
-    hits = _sent_if_small(hits, f"aggregate(hits, 0L, (sum, h) -> sum + {_phrase_bytes('h.phrase', 'h.items')})")
+    # Hits grow with the corpus, so Spark chooses how to join them by the size of their table.
     return (docs.alias("d").join(hits.alias("h"), F.expr("d.doc_id <=> h.doc_id"), "left")
             .selectExpr("d.doc_id", "row", f"{_WORDS} AS words", "hits")
             .selectExpr("doc_id", "row", "size(words) AS n_words", "filter(hits, h -> slice(words, h.pos + 1, h.length) = h.phrase) AS hits")

@@ -118,7 +118,7 @@ def test_toxic_texts_are_found(spark, data_root):
     assert np.mean([p for y, p in held_out if y == 0]) <= 0.01
 
 
-def test_hits_too_large_to_send_give_the_same_result(spark, monkeypatch):
+def test_windows_too_large_to_send_give_the_same_result(spark, monkeypatch):
     docs = spark.createDataFrame(corpus(), SCHEMA)
     benchmark = spark.createDataFrame([(k, r[1]) for k, r in enumerate(corpus()[-3:])], "item_id int, text string")
     sent = contamination.contamination(docs, benchmark).select("doc_id", "n_words", "hit_words", "items").collect()
