@@ -1,11 +1,9 @@
 """Document fingerprints by winnowing, as a DataFrame plan without Python functions.
 
-Every run of ``GRAM`` words is hashed. Of every ``WINDOW`` neighbouring hashes the
+Every run of ``GRAM`` characters is hashed. Of every ``WINDOW`` neighbouring hashes the
 smallest is kept, the rightmost among equals, with its position. Two texts that
-share a run of ``GRAM + WINDOW - 1`` words therefore share a kept hash, whatever
-stands around it. Past ``LONGEST`` characters without a space, a word also ends after
-every character that is not a consonant of ASCII. Such cuts depend on the text around
-them and not on where it begins, so an added character changes only what is near it.
+share ``GRAM + WINDOW - 1`` characters in a row therefore share a kept hash, whatever
+stands around them and whether or not the text has spaces.
 """
 
 from __future__ import annotations
@@ -15,28 +13,27 @@ from pyspark.sql import functions as F
 
 from emberstack.llm.tables import read
 
-GRAM = 4
-WINDOW = 8
-LONGEST = 24
-_GAP = r"[\\x20\\x09-\\x0D]+|(?<=[^\\x20\\x09-\\x0D]{" + str(LONGEST - 1) + r"}[^\\x20\\x09-\\x0Db-df-hj-np-tv-zB-DF-HJ-NP-TV-Z])"
+GRAM = 24
+WINDOW = 64
+# Looks ahead at the run that starts at each character; a shorter text is one run.
+_RUNS = f"(?s)(?=(.{{{GRAM}}}|^.{{1,{GRAM - 1}}}\\\\z))."
 
 
-def with_marks(df: DataFrame, text: str, into: str) -> DataFrame:
-    """Adds ``into``, the marks of the column ``text``: hash (upper 32 bits) and position packed as one long.
+def with_minima(df: DataFrame, text: str, into: str, start: str = "0") -> DataFrame:
+    """Adds ``into``, the smallest mark of each window of ``text``: hash (32 bits) and position packed as one long.
 
-    Positions count down from 2^31 - 1, so that the smallest mark is the smallest
-    hash and, among equals, the rightmost. Texts with fewer than ``GRAM`` words have
-    one mark for all of them; null and blank texts have none.
+    Positions are characters from ``start`` on and count down from 2^31 - 1, so that the
+    smallest mark is the smallest hash and, among equals, the rightmost. Texts of fewer than
+    ``WINDOW`` runs have one window; null and empty texts have none.
     """
-    words, runs = f"{into}_words", f"{into}_runs"
-    near = ", ".join(f"get({words}, i + {k})" for k in range(1, GRAM))
-    window = ", ".join(f"get({runs}, i + {k})" for k in range(1, WINDOW))
-    df = df.withColumn(words, F.expr(f"transform(array_remove(split(coalesce({text}, ''), '{_GAP}'), ''), w -> xxhash64(w))"))
-    df = df.withColumn(runs, F.expr(
-        f"slice(transform({words}, (w, i) -> shiftleft(xxhash64(w, {near}) & 4294967295L, 31) | (2147483647L - i)), 1, greatest(1, size({words}) - {GRAM - 1}))"))
-    return (df.withColumn(into, F.expr(
-        f"array_distinct(slice(transform({runs}, (r, i) -> least(r, {window})), 1, greatest(1, size({runs}) - {WINDOW - 1})))"))
-        .drop(words, runs))
+    df = df.withColumn(into, F.expr(
+        f"transform(regexp_extract_all(coalesce({text}, ''), '{_RUNS}', 1), (run, i) -> shiftleft(xxhash64(run) & 4294967295L, 31) | (2147483647L - {start} - i))"))
+    seen = 1
+    while seen < WINDOW:  # each step joins the minima of two neighbouring stretches
+        step = min(seen, WINDOW - seen)
+        df = df.withColumn(into, F.expr(f"zip_with({into}, slice({into}, {step + 1}, size({into})), (a, b) -> least(a, b))"))
+        seen += step
+    return df.withColumn(into, F.expr(f"slice({into}, 1, greatest(1, size({into}) - {WINDOW - 1}))"))
 
 
 def hashes(marks: str) -> str:
@@ -78,12 +75,15 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     the beginning of the next document, by ascending id; the first follows the
     last. ``docs`` needs ``doc_id`` (a whole number) and ``text``. Null texts are
     empty; rows without an id come first; rows that share an id follow each other
-    by text. ``marks`` holds every kept hash of the text with its position, in runs of words from 0.
+    by text. ``marks`` holds every kept hash of the text with its position, in characters from 0.
     """
     rows, window = _with_neighbours(docs.selectExpr("doc_id", "coalesce(CAST(text AS string), '') AS text"))
     rows = rows.selectExpr("*", f"coalesce(lead(text) OVER {window}, text) AS next_text", "CAST(char_length(text) AS long) AS n_chars")
     rows = rows.withColumn("edited", F.expr("concat(left(text, CAST(n_chars - n_chars div 4 AS int)), left(next_text, CAST(n_chars div 4 AS int)))"))
-    rows = with_marks(with_marks(rows, "text", "marks"), "edited", "edited_marks")
+    # Windows that end before the edit are those of the text itself.
+    rows = with_minima(rows, "text", "minima").withColumn("same", F.expr(f"CAST(greatest(0, n_chars - n_chars div 4 - {GRAM + WINDOW - 1}) AS int)"))
+    rows = with_minima(rows, "substring(edited, same + 1)", "edited_minima", "same")
+    rows = rows.selectExpr("*", "array_distinct(minima) AS marks", "array_distinct(concat(slice(minima, 1, same), edited_minima)) AS edited_marks")
     rows = rows.selectExpr("part", "turn", "guest", "doc_id", "text", "n_chars", "sha2(edited, 256) AS edited_sha256",
                            "transform(marks, m -> int(2147483647L - (m & 2147483647L))) AS positions", f"{hashes('marks')} AS marks",
                            f"array_distinct({hashes('marks')}) AS own", f"array_distinct({hashes('edited_marks')}) AS other")

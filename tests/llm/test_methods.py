@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 
 import numpy as np
 import pytest
@@ -13,33 +12,33 @@ import corpus_pipeline
 from emberstack.llm import contamination, files, fingerprints, mixing, near_duplicates, sharding, token_files, toxicity, web_archives
 from tests.llm.test_operators import SCHEMA, WORD, corpus
 
-CUT = re.compile(r"[\x20\x09-\x0D]+|(?<=[^\x20\x09-\x0D]{23}[^\x20\x09-\x0Db-df-hj-np-tv-zB-DF-HJ-NP-TV-Z])")
-
 
 def plain_marks(text: str) -> list[tuple[int, int]]:
     """Winnowing in plain Python: (hash, position) of the smallest hash per window, the rightmost among equals."""
-    words = [xxhash.xxh64_intdigest(w.encode(), 42) for w in CUT.split(text or "") if w]
-
-    def run(i: int) -> int:
-        value = 42
-        for w in words[i:i + fingerprints.GRAM]:
-            value = xxhash.xxh64_intdigest(w.to_bytes(8, "little"), value)
-        return value & 0xFFFFFFFF
-
-    runs = [run(i) for i in range(max(1, len(words) - fingerprints.GRAM + 1) if words else 0)]
+    gram, window = fingerprints.GRAM, fingerprints.WINDOW
+    text = text or ""
+    runs = [xxhash.xxh64_intdigest(text[i:i + gram].encode(), 42) & 0xFFFFFFFF for i in range(max(1, len(text) - gram + 1) if text else 0)]
     out = []
-    for low in range(max(1, len(runs) - fingerprints.WINDOW + 1) if runs else 0):
-        _, at = min((h, -low - k) for k, h in enumerate(runs[low:low + fingerprints.WINDOW]))
+    for low in range(max(1, len(runs) - window + 1) if runs else 0):
+        _, at = min((h, -low - k) for k, h in enumerate(runs[low:low + window]))
         if not out or out[-1][1] != -at:
             out.append((runs[-at], -at))
     return out
 
 
 def test_marks_equal_plain_winnowing(spark):
-    texts = [t for _, t, *_ in corpus()] + ["".join(chr(0x4E00 + random.Random(k).randrange(3000)) for k in range(900)), "aaa " * 60, "https://e.org/" + "aeb" * 50]
+    r, edge = random.Random(4), fingerprints.GRAM + fingerprints.WINDOW
+    texts = [t for _, t, *_ in corpus()] + ["".join(chr(0x4E00 + r.randrange(3000)) for _ in range(900)), "aaa " * 60, "\U0001F600é\n" * 70, "line\n", "\n"]
+    texts += ["".join(r.choice("ab \n") for _ in range(n)) for n in (fingerprints.GRAM - 1, fingerprints.GRAM, edge - 2, edge - 1, edge, 4 * edge // 3, 2 * edge)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: [(m.marks, m.positions) for m in r.marks] for r in fingerprints.compare_with_edits(docs).collect()}
-    assert got == {k: plain_marks(t) for k, t in enumerate(texts)}
+    got = {r.doc_id: r for r in fingerprints.compare_with_edits(docs).collect()}
+    assert {k: [(m.marks, m.positions) for m in r.marks] for k, r in got.items()} == {k: plain_marks(t) for k, t in enumerate(texts)}
+    for k, text in enumerate(texts):
+        text, after = text or "", texts[(k + 1) % len(texts)] or ""
+        edited = plain_marks(text[:len(text) - len(text) // 4] + after[:len(text) // 4])
+        assert got[k].edited_fingerprint == ".".join(dict.fromkeys(f"{h:X}" for h, _ in edited))
+        own, other = {h for h, _ in plain_marks(text)}, {h for h, _ in edited}
+        assert got[k].near_edited == (pytest.approx(len(own & other) / len(own | other)) if own | other else 1)
 
 
 @pytest.mark.parametrize("joined", ["", " "])

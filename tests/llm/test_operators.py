@@ -125,10 +125,9 @@ def test_fingerprints_follow_the_window_rule(docs, rows):
             assert got[i].near_next == 1
     assert got[rows[3][0]].fingerprint == got[rows[4][0]].fingerprint
     assert np.mean([got[r[0]].near_edited for r in rows if len((r[1] or "").split()) > 60]) > 0.4
-    marks = fingerprints.with_marks(docs.select("text"), "text", "marks").select("text", "marks").collect()
-    for r in marks:
+    for r in got.values():
         # Kept marks are never further apart than a window.
-        at = [2**31 - 1 - (m & (2**31 - 1)) for m in r.marks]
+        at = [m.positions for m in r.marks]
         assert at == sorted(at) and all(b - a <= fingerprints.WINDOW for a, b in zip(at, at[1:]))
 
 
