@@ -82,6 +82,28 @@ def regrid_bilinear(cells: DataFrame, lat_w: DataFrame, lon_w: DataFrame, keys:
     return spread.groupBy(*keys, "lat_idx", "lon_idx").agg(F.expr(f"sum({value} * _wy * _wx)").alias(value))
 
 
+def regrid_rows(rows: DataFrame, lat_w: DataFrame, lon_w: DataFrame, keys: Sequence[str],
+                value: str = "value") -> DataFrame:
+    """As ``regrid_bilinear`` for whole grid rows: ``value`` holds one number per source column.
+
+    Each row is interpolated along its longitudes, then the neighbouring rows of
+    a target latitude are added up, so no cell is shuffled by itself. The longitude
+    weights (at most two per target column) enter the plan as one array.
+    Returns ``keys..., lat_idx, lon_idx, value`` where the value is not 0.
+    """
+    columns = (lon_w.groupBy("dst_idx").agg(F.expr("sort_array(collect_list(struct(src_idx, w))) AS near"))
+               .agg(F.expr("sort_array(collect_list(struct(dst_idx AS lon_idx, near[0] AS a, coalesce(get(near, 1), near[0]) AS b, size(near) AS n)))")))
+    lat = F.broadcast(lat_w.selectExpr("src_idx AS row_idx", "dst_idx AS lat_idx", "w AS _wy"))
+    part = f"coalesce(get({value}, {{0}}.src_idx) * {{0}}.w, 0D)"
+    across = rows.where(f"exists({value}, v -> v != 0)").withColumn("_columns", columns.scalar()).selectExpr(
+        *keys, "row_idx", f"transform(_columns, c -> {part.format('c.a')} + IF(c.n = 1, 0D, {part.format('c.b')})) AS _row")
+    down = across.join(lat, "row_idx").selectExpr(*keys, "lat_idx", "transform(_row, v -> v * _wy) AS _row")
+    added = "aggregate(slice(_rows, 2, size(_rows)), _rows[0], (sum, r) -> zip_with(sum, r, (x, y) -> x + y))"
+    sums = down.groupBy(*keys, "lat_idx").agg(F.expr("collect_list(_row) AS _rows")).selectExpr(*keys, "lat_idx", f"{added} AS _sum")
+    cells = f"zip_with(_columns, _sum, (c, v) -> named_struct('lon_idx', c.lon_idx, '{value}', v))"
+    return sums.withColumn("_columns", columns.scalar()).selectExpr(*keys, "lat_idx", f"inline(filter({cells}, c -> c.{value} != 0))")
+
+
 def cell_areas(lat_axis: DataFrame, dlat: float = 0.5, dlon: float = 0.5) -> DataFrame:
     """Area of one target cell per latitude, WGS84 and sphere: ``lat_idx, lat, area_wgs84, area_sphere``."""
     return lat_axis.selectExpr(

@@ -113,6 +113,12 @@ def annual_cells(fire: DataFrame) -> DataFrame:
     return raster.annual_dry_matter_cells(fire)
 
 
+def annual_rows(fire: DataFrame) -> DataFrame:
+    """As ``annual_cells`` with one array per grid row: ``year, row_idx, fire_type, dm``."""
+    checked_catalog(fire)
+    return raster.annual_dry_matter_rows(fire)
+
+
 def annual_dry_matter(monthly: DataFrame) -> DataFrame:
     """Sum monthly dm by calendar year; rows whose sum is 0 drop."""
     annual = monthly.groupBy("year", "fire_type", *CELL_KEYS).agg(F.sum("dm").alias("dm"))
@@ -147,15 +153,14 @@ def source_weights(fire: DataFrame, template: DataFrame, mask: DataFrame) -> Dat
     return grid.source_country_weights(raster.mask_weights(mask), gw.lat, gw.lon, gw.areas)
 
 
-def regridded(annual: DataFrame, gw: GridWeights) -> DataFrame:
-    """Annual dm interpolated to target cell centres (non-zero): ``year, fire_type, lat_idx, lon_idx, dm``."""
-    out = grid.regrid_bilinear(annual, gw.lat, gw.lon, ["year", "fire_type"], "dm")
-    return out.where(F.col("dm") != 0)
+def regridded(rows: DataFrame, gw: GridWeights) -> DataFrame:
+    """``annual_rows`` interpolated to target cell centres (non-zero): ``year, fire_type, lat_idx, lon_idx, dm``."""
+    return grid.regrid_rows(rows, gw.lat, gw.lon, ["year", "fire_type"], "dm")
 
 
-def area_weighted(annual: DataFrame, gw: GridWeights) -> DataFrame:
+def area_weighted(rows: DataFrame, gw: GridWeights) -> DataFrame:
     """Regridded dm times WGS84 target cell area, in kg: ``year, fire_type, lat_idx, lon_idx, dm_kg``."""
-    out = grid.area_weight(regridded(annual, gw), gw.areas, "dm", "area_wgs84", "dm_kg")
+    out = grid.area_weight(regridded(rows, gw), gw.areas, "dm", "area_wgs84", "dm_kg")
     return out.select("year", "fire_type", "lat_idx", "lon_idx", "dm_kg").where(F.col("dm_kg") != 0)
 
 
@@ -195,9 +200,8 @@ def country_dm(inputs: FireInputs) -> DataFrame:
 def country_dm_stepwise(inputs: FireInputs) -> DataFrame:
     """As ``country_dm`` but regrid, area and mask applied one after another."""
     catalog = inputs.catalog
-    annual = raster.annual_dry_matter_cells(inputs.fire)
     gw = grid_weights(inputs.fire, inputs.template)
-    kg = area_weighted(annual, gw)
+    kg = area_weighted(raster.annual_dry_matter_rows(inputs.fire), gw)
     totals = grid.zonal_sum(kg, raster.mask_weights(inputs.mask), ["fire_type", "year"], "dm_kg")
     keys = ["country", "fire_type", "year"]
     return complete(totals, country_domain(inputs.mask, catalog), keys, "dm_kg").select(*keys, "dm_kg")
@@ -458,16 +462,13 @@ def target_cell_area(spark: SparkSession, folder: str) -> DataFrame:
 def regrid_annual_dm(spark: SparkSession, folder: str) -> DataFrame:
     """Annual dm by fire type interpolated bilinearly to target cell centres."""
     inputs = FireInputs.read(spark, folder)
-    annual = annual_cells(inputs.fire)
-    return regridded(annual, grid_weights(inputs.fire, inputs.template)).select(
-        "year", "fire_type", "lat_idx", "lon_idx", "dm")
+    return regridded(annual_rows(inputs.fire), grid_weights(inputs.fire, inputs.template))
 
 
 def area_weighted_dm(spark: SparkSession, folder: str) -> DataFrame:
     """Annual dm in kg per target cell and fire type."""
     inputs = FireInputs.read(spark, folder)
-    annual = annual_cells(inputs.fire)
-    return area_weighted(annual, grid_weights(inputs.fire, inputs.template))
+    return area_weighted(annual_rows(inputs.fire), grid_weights(inputs.fire, inputs.template))
 
 
 def source_cell_country_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -492,7 +493,7 @@ def unmasked_fire_mass(spark: SparkSession, folder: str) -> DataFrame:
     catalog = checked_catalog(inputs.fire)
     annual = raster.annual_dry_matter_cells(inputs.fire)
     gw = grid_weights(inputs.fire, inputs.template)
-    total = area_weighted(annual, gw).groupBy("year").agg(F.sum("dm_kg").alias("total_kg"))
+    total = area_weighted(raster.annual_dry_matter_rows(inputs.fire), gw).groupBy("year").agg(F.sum("dm_kg").alias("total_kg"))
     w = grid.source_country_weights(raster.mask_weights(inputs.mask), gw.lat, gw.lon, gw.areas)
     assigned = country_totals(annual, w, ["year"]).groupBy("year").agg(F.sum("dm").alias("assigned_kg"))
     years = spark.createDataFrame([(y,) for y in catalog.years], "year int")
@@ -507,9 +508,9 @@ def regrid_mass_balance(spark: SparkSession, folder: str) -> DataFrame:
     The source mass of a grid row is the product of two arrays, dry matter and cell areas.
     """
     inputs = FireInputs.read(spark, folder)
-    annual = annual_cells(inputs.fire)
+    annual = annual_rows(inputs.fire)
     mass = "aggregate(zip_with(dm, areas, (d, a) -> coalesce(d * CAST(a AS DOUBLE), 0D)), 0D, (sum, v) -> sum + v)"
-    source = (raster.annual_dry_matter_rows(inputs.fire).where("exists(dm, d -> d != 0)")
+    source = (annual.where("exists(dm, d -> d != 0)")
               .join(raster.cell_area_rows(inputs.fire), ["year", "row_idx"], "left")
               .groupBy("year", "fire_type").agg(F.expr(f"coalesce(sum({mass}), 0D) AS source_kg")))
     target = (area_weighted(annual, grid_weights(inputs.fire, inputs.template))

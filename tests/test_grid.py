@@ -67,6 +67,20 @@ def test_linear_field_reproduced(spark, a, b, c):
                 assert got[(i, j)] == pytest.approx(a + b * la + c * lo, abs=1e-9)
 
 
+def test_whole_rows_regrid_like_their_cells(spark):
+    # Rows of unequal length, one without fire and one source row missing.
+    values = {(1, 0): [1.0, 0.0, 3.0, 5.0], (1, 1): [2.0, 7.0], (1, 3): [0.0, 0.0, 4.0, 1.0], (2, 0): [0.0] * 4, (2, 2): [0.0, 6.0, 0.0, 0.0]}
+    rows = spark.createDataFrame([(*k, v) for k, v in values.items()], "k int, row_idx int, value array<double>")
+    cells = rows.selectExpr("k", "row_idx", "posexplode(value) AS (col_idx, value)")
+    lat_w = grid.axis_weights(_axis(spark, [10.0, 9.5, 9.0, 8.5]), _axis(spark, [8.6, 9.0, 9.9, 11.0]))
+    lon_w = grid.axis_weights(_axis(spark, [-1.0, -0.25, 0.5, 1.0]), _axis(spark, [-2.0, -0.5, 0.0, 0.5, 1.0]))
+
+    def by_cell(df):
+        return {(r.k, r.lat_idx, r.lon_idx): r.value for r in df.collect() if r.value}
+    got = by_cell(grid.regrid_rows(rows, lat_w, lon_w, ["k"]))
+    assert got and got == pytest.approx(by_cell(grid.regrid_bilinear(cells, lat_w, lon_w, ["k"])))
+
+
 def test_cell_areas_match_known_values_and_sum_to_earth(spark):
     lats = spark.createDataFrame([(i, -89.75 + 0.5 * i) for i in range(360)], "idx int, coord double")
     areas = grid.cell_areas(lats).toPandas().set_index("lat")
