@@ -27,6 +27,8 @@ PERIOD = 13
 COVER = (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
 CHUNK_BYTES = 8 << 20
+#: Text that one task works through, chunk by chunk.
+TASK_BYTES = 256 << 20
 _LAST = np.iinfo(np.int64).max
 
 
@@ -144,12 +146,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "coalesce(CAST(text AS string), '') AS text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = docs.withColumn("chunk", F.expr(f"pmod(CASE WHEN doc_id IS NULL THEN xxhash64(text) ELSE xxhash64(doc_id) END, {size // CHUNK_BYTES + 1})"))
+    # More text makes more tasks, not larger ones, whatever number of partitions the session sets.
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES + 1)
+    chunks = chunks.repartition(tasks, "chunk")
 
-    anchors = chunks.groupBy("chunk").applyInArrow(_ask_anchors, "hash long, chunk long, times long")
+    anchors = chunks.groupBy("chunk").applyInArrow(_ask_anchors, "hash long, chunk long, times long").repartition(tasks, "hash")
     repeated = (anchors.selectExpr("hash", "chunk", "sum(times) OVER (PARTITION BY hash) AS times")
                 .where("times > 1").select("chunk", "hash"))
     windows = (chunks.groupBy("chunk").cogroup(repeated.groupBy("chunk"))
-               .applyInArrow(_ask_windows, "hash long, chunk long, doc long, start long"))
+               .applyInArrow(_ask_windows, "hash long, chunk long, doc long, start long")
+               .repartition(tasks, "hash"))
     later = (windows.selectExpr("hash", "chunk", "row_number() OVER (PARTITION BY hash ORDER BY doc, start, chunk) AS place")
              .where("place > 1").select("chunk", "hash"))
     return (chunks.groupBy("chunk").cogroup(later.groupBy("chunk"))
