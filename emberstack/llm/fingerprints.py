@@ -15,25 +15,40 @@ from emberstack.llm.tables import read
 
 GRAM = 24
 WINDOW = 64
-# Looks ahead at the run that starts at each character; a shorter text is one run.
-_RUNS = f"(?s)(?=(.{{{GRAM}}}|^.{{1,{GRAM - 1}}}\\\\z))."
+#: Characters that one window of hashes rests on.
+REACH = GRAM + WINDOW - 1
 
 
-def with_minima(df: DataFrame, text: str, into: str, start: str = "0") -> DataFrame:
-    """Adds ``into``, the smallest mark of each window of ``text``: hash (32 bits) and position packed as one long.
+def with_marks(df: DataFrame, text: str, into: str) -> DataFrame:
+    """Adds ``into``, the distinct marks of ``text`` by position: hash (32 bits) and position packed as one long.
 
-    Positions are characters from ``start`` on and count down from 2^31 - 1, so that the
-    smallest mark is the smallest hash and, among equals, the rightmost. Texts of fewer than
-    ``WINDOW`` runs have one window; null and empty texts have none.
+    Positions count characters down from 2^31 - 1, so that the smallest mark is the smallest
+    hash and, among equals, the rightmost. Texts of fewer than ``WINDOW`` runs have one
+    window; null and empty texts have none.
     """
+    # Four bytes a character, so that any run is found without counting characters from the start.
+    runs = f"slice(sequence(0, greatest(0, octet_length(codes) div 4 - {GRAM})), 1, octet_length(codes) div 4)"
+    run = f"substring(codes, 4 * i + 1, {4 * GRAM})"
     df = df.withColumn(into, F.expr(
-        f"transform(regexp_extract_all(coalesce({text}, ''), '{_RUNS}', 1), (run, i) -> shiftleft(xxhash64(run) & 4294967295L, 31) | (2147483647L - {start} - i))"))
+        f"transform(array(encode(coalesce({text}, ''), 'UTF-32')), codes -> transform({runs}, i -> "
+        f"shiftleft(xxhash64({run}) & 4294967295L, 31) | (2147483647L - i)))[0]"))
     seen = 1
     while seen < WINDOW:  # each step joins the minima of two neighbouring stretches
         step = min(seen, WINDOW - seen)
         df = df.withColumn(into, F.expr(f"zip_with({into}, slice({into}, {step + 1}, size({into})), (a, b) -> least(a, b))"))
         seen += step
-    return df.withColumn(into, F.expr(f"slice({into}, 1, greatest(1, size({into}) - {WINDOW - 1}))"))
+    return df.withColumn(into, F.expr(f"array_distinct(slice({into}, 1, greatest(1, size({into}) - {WINDOW - 1})))"))
+
+
+def positions(marks: str) -> str:
+    """The positions of marks, in characters from 0."""
+    return f"transform({marks}, m -> int(2147483647L - (m & 2147483647L)))"
+
+
+def first_marks(marks: str, chars: str) -> str:
+    """Those marks that the first ``chars`` characters of a longer text have by themselves; none if they hold no window."""
+    last = f"filter({marks}, m -> 2147483647L - (m & 2147483647L) BETWEEN {chars} - {REACH} AND {chars} - {GRAM})"
+    return f"CASE WHEN {chars} < {REACH} THEN slice({marks}, 1, 0) ELSE slice({marks}, 1, int(array_position({marks}, array_min({last})))) END"
 
 
 def hashes(marks: str) -> str:
@@ -79,15 +94,15 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     """
     rows, window = _with_neighbours(docs.selectExpr("doc_id", "coalesce(CAST(text AS string), '') AS text"))
     rows = rows.selectExpr("*", f"coalesce(lead(text) OVER {window}, text) AS next_text", "CAST(char_length(text) AS long) AS n_chars")
-    rows = rows.withColumn("edited", F.expr("concat(left(text, CAST(n_chars - n_chars div 4 AS int)), left(next_text, CAST(n_chars div 4 AS int)))"))
-    # Windows that end before the edit are those of the text itself.
-    rows = with_minima(rows, "text", "minima").withColumn("same", F.expr(f"CAST(greatest(0, n_chars - n_chars div 4 - {GRAM + WINDOW - 1}) AS int)"))
-    rows = with_minima(rows, "substring(edited, same + 1)", "edited_minima", "same")
-    rows = rows.selectExpr("*", "array_distinct(minima) AS marks", "array_distinct(concat(slice(minima, 1, same), edited_minima)) AS edited_marks")
-    rows = rows.selectExpr("part", "turn", "guest", "doc_id", "text", "n_chars", "sha2(edited, 256) AS edited_sha256",
-                           "transform(marks, m -> int(2147483647L - (m & 2147483647L))) AS positions", f"{hashes('marks')} AS marks",
-                           f"array_distinct({hashes('marks')}) AS own", f"array_distinct({hashes('edited_marks')}) AS other")
-    rows = rows.selectExpr("*", f"coalesce(lead(own) OVER {window}, own) AS following").where("NOT guest")
+    rows = rows.selectExpr("*", "int(n_chars - n_chars div 4) AS kept", "left(next_text, int(n_chars div 4)) AS added")
+    rows = with_marks(rows.withColumn("edited", F.expr("concat(left(text, kept), added)")), "text", "marks")
+    # Only windows across the edit are new. The others are those of the text itself or of the next one.
+    rows = rows.selectExpr("part", "turn", "guest", "doc_id", "text", "n_chars", "sha2(edited, 256) AS edited_sha256", "kept", "char_length(added) AS added", "marks",
+                           f"substring(edited, greatest(0, kept - {REACH}) + 1, least(kept, {REACH}) + {REACH}) AS seam")
+    rows = with_marks(rows.selectExpr("*", f"coalesce(lead(marks) OVER {window}, marks) AS next_marks").where("NOT guest"), "seam", "seam_marks")
+    rows = rows.withColumn("edited_marks", F.expr(f"concat({first_marks('marks', 'kept')}, seam_marks, {first_marks('next_marks', 'added')})"))
+    rows = rows.selectExpr("doc_id", "n_chars", "edited_sha256", f"{hashes('marks')} AS marks", f"{positions('marks')} AS positions",
+                           *[f"array_distinct({hashes(m)}) AS {name}" for m, name in (("marks", "own"), ("edited_marks", "other"), ("next_marks", "following"))])
     as_text = "array_join(transform({}, h -> hex(h)), '.')"
     return rows.selectExpr("doc_id", "n_chars", "edited_sha256", f"{as_text.format('own')} AS fingerprint", f"{as_text.format('other')} AS edited_fingerprint",
                            f"{likeness('own', 'other')} AS near_edited", f"{likeness('own', 'following')} AS near_next",

@@ -17,7 +17,7 @@ def plain_marks(text: str) -> list[tuple[int, int]]:
     """Winnowing in plain Python: (hash, position) of the smallest hash per window, the rightmost among equals."""
     gram, window = fingerprints.GRAM, fingerprints.WINDOW
     text = text or ""
-    runs = [xxhash.xxh64_intdigest(text[i:i + gram].encode(), 42) & 0xFFFFFFFF for i in range(max(1, len(text) - gram + 1) if text else 0)]
+    runs = [xxhash.xxh64_intdigest(text[i:i + gram].encode('utf-32-be'), 42) & 0xFFFFFFFF for i in range(max(1, len(text) - gram + 1) if text else 0)]
     out = []
     for low in range(max(1, len(runs) - window + 1) if runs else 0):
         _, at = min((h, -low - k) for k, h in enumerate(runs[low:low + window]))
@@ -30,6 +30,7 @@ def test_marks_equal_plain_winnowing(spark):
     r, edge = random.Random(4), fingerprints.GRAM + fingerprints.WINDOW
     texts = [t for _, t, *_ in corpus()] + ["".join(chr(0x4E00 + r.randrange(3000)) for _ in range(900)), "aaa " * 60, "\U0001F600é\n" * 70, "line\n", "\n"]
     texts += ["".join(r.choice("ab \n") for _ in range(n)) for n in (fingerprints.GRAM - 1, fingerprints.GRAM, edge - 2, edge - 1, edge, 4 * edge // 3, 2 * edge)]
+    texts += ["".join(r.choice("abcdefgh") for _ in range(r.randrange(4 * edge))) for _ in range(80)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r for r in fingerprints.compare_with_edits(docs).collect()}
     assert {k: [(m.marks, m.positions) for m in r.marks] for k, r in got.items()} == {k: plain_marks(t) for k, t in enumerate(texts)}
