@@ -100,15 +100,23 @@ def release_series(raw: DataFrame, mapping: DataFrame, years: Iterable[int] | No
     keys = ["em", "sector", "country"]
     sums_sql = year_array_sql(cols, wanted, "sum({c})")
     if with_world:
-        sums = joined.groupingSets([keys, ["em", "sector"]], *keys).agg(
-            F.expr(sums_sql).alias("_sums"), F.grouping("country").alias("_world"))
-        sums = sums.withColumn("country", F.when(F.col("_world") == 1, F.lit(presets.WORLD))
-                               .otherwise(F.col("country")))
-    else:
-        sums = joined.groupBy(*keys).agg(F.expr(sums_sql).alias("_sums"))
+        return series_with_world(joined, sums_sql, units), wanted
+    return _series_in_mt(joined.groupBy(*keys).agg(F.expr(sums_sql).alias("_sums")), units), wanted
+
+
+def series_with_world(rows: DataFrame, sums_sql: str, units: dict[str, str] = presets.INVENTORY_UNITS) -> DataFrame:
+    """Rows with ``em, sector, country`` added up by ``sums_sql`` (an array of kt sums), World included, as in ``release_series``."""
+    keys = ["em", "sector", "country"]
+    sums = rows.groupingSets([keys, ["em", "sector"]], *keys).agg(
+        F.expr(sums_sql).alias("_sums"), F.grouping("country").alias("_world"))
+    return _series_in_mt(sums.withColumn("country", F.when(F.col("_world") == 1, F.lit(presets.WORLD))
+                                         .otherwise(F.col("country"))), units)
+
+
+def _series_in_mt(sums: DataFrame, units: dict[str, str]) -> DataFrame:
     return sums.select(
         F.col("em").alias("gas"), "country", "sector", lookup(F.col("em"), units).alias("unit"),
-        F.expr(f"transform(_sums, v -> coalesce(v, 0.0) * {KT_TO_MT})").alias("values")), wanted
+        F.expr(f"transform(_sums, v -> coalesce(v, 0.0) * {KT_TO_MT})").alias("values"))
 
 
 def release(raw: DataFrame, mapping: DataFrame, years: Iterable[int] | None = None,

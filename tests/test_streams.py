@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from emberstack.sources.tables import FIRE_RASTER, stream_table
-from emberstack.streaming import fire_stream
+import pytest
+
+from emberstack.sources.tables import FIRE_RASTER, INVENTORY_RAW, SECTOR_MAPPING, read_table, stream_table
+from emberstack.streaming import fire_stream, inventory_stream
 
 
 def _state_operators(query) -> int:
@@ -30,3 +32,20 @@ def test_fire_shares_find_totals_of_other_batches(spark):
     got = {(r.year, r.fire_type, r.row_idx, r.col_idx): r.dm for r in fire_stream.source_cells(parts).collect()}
     assert got == {(1997, "SAVA", 3, 0): 1.0, (1997, "SAVA", 3, 1): 1.0, (1997, "PEAT", 3, 0): 0.5,
                    (1997, "AGRI", 3, 0): 0.5, (1997, "AGRI", 3, 1): 2.0}
+
+
+def test_inventory_batches_open_no_state_stores(spark, sf_small, scratch):
+    rows = stream_table(spark, sf_small, INVENTORY_RAW)
+    query = inventory_stream.start_release_stream(rows, read_table(spark, sf_small, SECTOR_MAPPING), f"{scratch}/out", f"{scratch}/ck")
+    assert _state_operators(query) == 0
+
+
+def test_unfinished_inventory_batch_is_not_counted(spark, scratch):
+    # Made-up sums: two finished batches, and one that was stopped while it was written.
+    for i, value in enumerate([1000.0, 2000.0, 4000.0]):
+        part = f"{scratch}/batch={i:012d}"
+        spark.createDataFrame([("CH4", "Energy", "fra", [value])], inventory_stream.SUMS).coalesce(1).write.option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", i < 2).parquet(part)
+    path = inventory_stream.latest_snapshot(spark, scratch)
+    got = {r.country: r.value for r in inventory_stream.release_from_snapshot(spark, path, [2000]).collect()}
+    assert got == {"fra": pytest.approx(3.0), "World": pytest.approx(3.0)}
