@@ -8,10 +8,12 @@ places, so the chunks of one id are found without decoding others.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from emberstack.llm.files import checked_folder, one_task_each, read_whole, write_new
 from emberstack.llm.tables import read, saved
+from emberstack.llm.words import text_bytes, text_slices
 from emberstack.runtime import new_run_dir
 
 MAGIC = b"TOKDAC01"
@@ -29,6 +32,18 @@ FILE_TOKENS = 8_000_000
 END_ID = 0
 #: Pieces of text whose ids a worker remembers, about 150 bytes each.
 REMEMBERED = 1_000_000
+#: Letters of Latin, Greek and Cyrillic script, at most two bytes each.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ"
+_WORD = re.compile(f" ?[{_LETTERS}]+").fullmatch
+
+
+def _endings(characters: Iterable[str]) -> np.ndarray:
+    """Which pairs of bytes end one of these characters."""
+    return np.isin(np.arange(1 << 16), [int.from_bytes(c.encode()[-2:]) for c in characters])
+
+
+_LETTER = _endings(re.findall(f"[{_LETTERS}]", "".join(map(chr, range(128, 0x800)))))
+_WIDE_SPACE = _endings(c for c in map(chr, range(128, 0xD800)) if c.isspace())
 
 
 def pack(ids: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> bytes:
@@ -85,21 +100,50 @@ class TokenFile:
         return out
 
 
+def piece_starts(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 texts where a byte-level tokenizer surely starts a new word.
+
+    Text i is ``data[cuts[i]:cuts[i + 1]]``. Such places are the start of a text
+    or of a run of white space, the character after a lone line end or tab, and
+    ASCII punctuation after a letter or digit.
+    """
+    space, blank = (data == 32) | (data - 9 < 5), (data == 9) | (data == 10) | (data == 13)
+    alnum, wide = ((data | 32) - 97 < 26) | (data - 48 < 10), data > 127
+    sign = (data > 32) & (data < 127) & ~alnum
+    first = np.zeros(len(data), bool)
+    first[1:] = (space[1:] & ~space[:-1]) | (sign[1:] & (alnum | wide)[:-1])
+    # After a character outside ASCII, it depends on the character.
+    at = np.flatnonzero(first[1:] & wide[:-1]) + 1
+    pair = data[at - 2].astype(np.uint16) << 8 | data[at - 1]
+    first[at] = np.where(space[at], ~_WIDE_SPACE[pair], _LETTER[pair])
+    # Bytes 195 to 223 begin characters that are no white space.
+    first[1:] |= (first & blank)[:-1] & (alnum | sign | ((data > 194) & (data < 224)))[1:]
+    first[cuts[:-1][np.diff(cuts) > 0]] = True
+    return np.flatnonzero(first)
+
+
 class Encoder:
     """Ids of whole texts by a byte-level BPE tokenizer, with its answers for repeated words remembered.
 
-    Such tokenizers never join characters across the start of a run of white
-    space. So a text is cut there, and each distinct piece is encoded once. Texts
-    with white space other than spaces and line ends are encoded in one go.
+    Texts are cut where the tokenizer starts a new word anyway, and each distinct
+    piece is encoded once. A piece of letters alone is one word, so it goes to the
+    tokenizer's BPE model directly. Texts that hold an added token, and all texts
+    of tokenizers that split or change them in another way, are encoded in one go.
     """
 
-    _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-    _OTHER_SPACE = re.compile(r"[^\S \n]")
-
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenize, split = self.tokenizer.model.tokenize, self.tokenizer.pre_tokenizer
+        added = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        if self.tokenizer.normalizer is None and isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space:
+            self.whole = re.compile(b"|".join(added) or b"(?!)").search
+            # The character by which the model knows each byte of a word.
+            names = {byte: name for c in map(chr, range(32, 0x800)) for byte, name in zip(c.encode(), split.pre_tokenize_str(c)[0][0], strict=True)}
+            self.names = "".join(names.get(byte, chr(byte)) for byte in range(256))
+        else:
+            self.whole = re.compile(b"").search
         self._forget()
 
     def _forget(self) -> None:
@@ -108,35 +152,60 @@ class Encoder:
         self.starts, self.sizes = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
-        for low in range(0, len(pieces), 4096):
-            part = pieces[low:low + 4096]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            sizes = np.array([len(x) for x in ids])
-            n, total = len(self.known), int(sizes.sum())
-            while self.used + total > len(self.flat):
-                self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-            while n + len(part) > len(self.starts):
-                self.starts, self.sizes = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.sizes))
-            self.flat[self.used:self.used + total] = np.fromiter((i for x in ids for i in x), np.uint32, total)
-            self.sizes[n:n + len(part)] = sizes
-            self.starts[n:n + len(part)] = self.used + np.cumsum(sizes) - sizes
-            self.used += total
-            self.known.update(zip(part, range(n, n + len(part)), strict=True))
-
-    def encode(self, text: str) -> np.ndarray:
-        if self._OTHER_SPACE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        pieces = self._PIECE.findall(text)
+        words, others = [], []
+        for piece in pieces:
+            (words if _WORD(piece) else others).append(piece)
+        for low in range(0, len(words), 4096):
+            part = words[low:low + 4096]
+            named = codecs.charmap_decode("\n".join(part).encode(), "strict", self.names)[0].split("\n")
+            self._remember(part, [[t.id for t in self.tokenize(word)] for word in named])
+        for low in range(0, len(others), 4096):
+            part = others[low:low + 4096]
+            self._remember(part, [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)])
+
+    def _remember(self, pieces: list[str], ids: list[list[int]]) -> None:
+        sizes = np.array([len(x) for x in ids])
+        n, total = len(self.known), int(sizes.sum())
+        while self.used + total > len(self.flat):
+            self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
+        while n + len(pieces) > len(self.starts):
+            self.starts, self.sizes = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.sizes))
+        self.flat[self.used:self.used + total] = np.fromiter(chain.from_iterable(ids), np.uint32, total)
+        self.sizes[n:n + len(pieces)] = sizes
+        self.starts[n:n + len(pieces)] = self.used + np.cumsum(sizes) - sizes
+        self.used += total
+        self.known.update(zip(pieces, range(n, n + len(pieces)), strict=True))
+
+    def _by_pieces(self, data: np.ndarray, cuts: np.ndarray) -> list[np.ndarray]:
+        starts = piece_starts(data, cuts)
+        places = pa.py_buffer(np.append(starts, len(data)))
+        pieces = pa.Array.from_buffers(pa.large_string(), len(starts), [None, places, pa.py_buffer(data)]).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self._forget()
-        at = list(map(self.known.get, pieces))
+        at = list(map(self.known.get, distinct))
         if None in at:
-            self._learn(list({p for p, k in zip(pieces, at, strict=True) if k is None}))
-            at = list(map(self.known.get, pieces))
-        at = np.array(at, np.int64)
+            self._learn([p for p, k in zip(distinct, at, strict=True) if k is None])
+            at = list(map(self.known.get, distinct))
+        at = np.array(at, np.int64)[pieces.indices.to_numpy()]
         sizes = self.sizes[at]
-        ends = np.cumsum(sizes)
-        return self.flat[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        ends = np.cumsum(np.append(0, sizes))
+        ids = self.flat[np.repeat(self.starts[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.searchsorted(starts, cuts[1:-1])])
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text in turn; null is empty."""
+        data, offsets = text_bytes(texts)
+        for rows in text_slices(offsets):
+            cuts = offsets[rows.start:rows.stop + 1]
+            if not self.whole(data[cuts[0]:cuts[-1]]):
+                yield from self._by_pieces(data[cuts[0]:cuts[-1]], cuts - cuts[0])
+                continue
+            for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+                if self.whole(data[low:high]):
+                    yield np.array(self.tokenizer.encode(data[low:high].tobytes().decode(), add_special_tokens=False).ids, np.uint32)
+                else:
+                    yield from self._by_pieces(data[low:high], np.array([0, high - low]))
 
 
 _encoders: dict[str, Encoder] = {}
@@ -160,8 +229,8 @@ def _write_batches(tokenizer: str, folder: str, end_id: int):
             return pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()], "number": [number], "name": [name], "n_tokens": [total]})
 
         for batch in batches:
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids.append(np.concatenate([encode(text.as_py()), end]))
+            for doc, text in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text")), strict=True):
+                ids.append(np.concatenate([text, end]))
                 docs.append(doc)
                 total += len(ids[-1])
                 if total >= FILE_TOKENS:

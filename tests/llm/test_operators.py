@@ -184,6 +184,27 @@ def test_token_checksums_equal_the_tokenizer(docs, rows, scratch):
     assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in got} == want
 
 
+def test_encoder_equals_the_tokenizer_on_odd_texts():
+    import pyarrow as pa
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Random strings made up for the test: signs, contractions, rare white space, several scripts, an added token.
+    parts = [*"ab Z09 \n\t\r ,._-<|é×ß²«\x85\xa0\u2003\u3000\x0b\x1c\x00\x7f\u0301ωЖ中😀’", "'s", "'re", " the", "\n\n", "  ", "<|endoftext|>"]
+    r = random.Random(5)
+    texts = ["".join(r.choice(parts) for _ in range(r.randint(0, 12))) for _ in range(20_000)]
+    texts += [t.replace("<|endoftext|>", "") for t in texts]
+    want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == want
+    assert [ids.tolist() for ids in encoder.encode(pa.array([None, "", "a"]))] == [[], [], encoder.tokenizer.encode("a").ids]
+
+
+def test_words_are_encoded_once_whatever_follows_them():
+    import pyarrow as pa
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    words = [f" {a}{b}é" for a in "abcdefghij" for b in "klmnopqrst"]
+    list(encoder.encode(pa.array([word + sign for word in words for sign in ("", ",", ".", "!", "?", "...", " ", "\n")])))
+    assert len(encoder.known) == len(words) + 7
+
+
 def test_archives_round_trip_and_single_frames(spark, rows, scratch):
     pages = [(i, f"http://example.org/{i}?ü= \n", t) for i, t, *_ in rows]
     index = web_archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch)
